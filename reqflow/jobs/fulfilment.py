@@ -40,8 +40,8 @@ a0 AS (
   LEFT JOIN m ON upper(rtrim(r.facility_code)) = m.fk
   LEFT JOIN f ON f.req_id = r.req_id
   WHERE r.status_code = 1 AND r.lock_flag = 0),
-a1 AS (SELECT *, mapped AND stage_code IN (0, 1) AS active,
-              stage_code = 0 AND (NOT present OR iw OR su) AS early_fail FROM a0),
+a1 AS (SELECT *, mapped AND coalesce(stage_code IN (0, 1), false) AS active,
+              coalesce(stage_code = 0, false) AND (NOT present OR iw OR su) AS early_fail FROM a0),
 a AS (SELECT *, active AND NOT early_fail AND present AND NOT dl AND NOT st AS passed FROM a1)
 """
 
