@@ -37,8 +37,7 @@ def elements(node: Column) -> Column:
     A missing node, JSON null or a scalar gives null, so ``explode`` drops the
     parent and ``explode_outer`` keeps it with nulls.
     """
-    arr = F.try_variant_get(node, "$", "array<variant>")
-    return F.when(arr.isNotNull(), arr).when(is_object(node), F.array(node))
+    return F.coalesce(F.try_variant_get(node, "$", "array<variant>"), F.when(is_object(node), F.array(node)))
 
 
 def json_scalar(v: Column, path: str) -> Column:

@@ -176,17 +176,32 @@ def shred_account(parsed: DataFrame) -> DataFrame:
                        *header_columns(F.col("v"), F.col("_addr")))
 
 
-def _amount(node: Column, path: str) -> tuple[Column, Column]:
-    text = json_scalar(node, path)
+def _texts(node: Column, paths: dict[str, str]) -> Column:
+    """A struct of the raw scalar texts at ``paths`` inside ``node``, each read once.
+
+    Expressions inside higher-order functions are not shared by Spark's
+    common-subexpression elimination, so values used more than once (a cast
+    and its reject check) are first bound as fields of this struct.
+    """
+    return F.struct(*[json_scalar(node, p).alias(name) for name, p in paths.items()])
+
+
+def _amount(text: Column) -> tuple[Column, Column]:
     value = money(text)
     return value, _nonblank(text) & value.isNull()
 
 
-def _date(node: Column, path: str) -> tuple[Column, Column]:
-    text = json_scalar(node, path)
+def _date(text: Column) -> tuple[Column, Column]:
     return iso_date(text), _nonblank(text) & ~_flag(valid_iso_date(text))
 
 
+def _rows(node: Column, paths: dict[str, str], build) -> Column:
+    """Typed rows of the elements at ``node``: raw texts first, then ``build(texts, pos)``."""
+    lines = F.coalesce(elements(node), _empty_variants())
+    raw = F.transform(lines, lambda e, i: F.struct(i.cast("int").alias("pos"), _texts(e, paths).alias("t")))
+    return F.transform(raw, lambda r: build(r["t"], r["pos"]))
+
+
 def _parts(node: Column) -> Column:
     """Sub-summary parts: an array, one object, or a single part of nulls when missing or empty."""
     found = elements(node)
@@ -196,85 +211,93 @@ def _parts(node: Column) -> Column:
 def summary_rows(v: Column) -> Column:
     """Summary rows of a document: every pairing of a patient part with a payer part."""
     summaries = F.coalesce(elements(json_fragment(v, "$.Account.summary")), _empty_variants())
+    top = {"charged": "$.charged.value", "paid": "$.paid.value", "adjusted": "$.contractualAdjustment.value"}
+
+    def read_summary(s: Column) -> Column:
+        return F.struct(
+            _texts(s, top).alias("t"),
+            F.transform(_parts(json_fragment(s, "$.patientSummary")), lambda p: json_scalar(p, "$.paid.value"))
+            .alias("patients"),
+            F.transform(_parts(json_fragment(s, "$.payerSummary")), lambda q: json_scalar(q, "$.paid.value"))
+            .alias("payers"),
+        )
 
     def per_summary(s: Column) -> Column:
-        charged, bad_c = _amount(s, "$.charged.value")
-        paid, bad_p = _amount(s, "$.paid.value")
-        adjusted, bad_a = _amount(s, "$.contractualAdjustment.value")
-        patients = _parts(json_fragment(s, "$.patientSummary"))
-        payers = _parts(json_fragment(s, "$.payerSummary"))
+        charged, bad_c = _amount(s["t"]["charged"])
+        paid, bad_p = _amount(s["t"]["paid"])
+        adjusted, bad_a = _amount(s["t"]["adjusted"])
 
-        def per_patient(p: Column) -> Column:
-            patient_paid, bad_pp = _amount(p, "$.paid.value")
+        def per_patient(pt: Column) -> Column:
+            patient_paid, bad_pp = _amount(pt)
 
-            def per_payer(q: Column) -> Column:
-                payer_paid, bad_qp = _amount(q, "$.paid.value")
+            def per_payer(qt: Column) -> Column:
+                payer_paid, bad_qp = _amount(qt)
                 return F.struct(
                     charged.alias("charge_amt"), paid.alias("paid_amt"), adjusted.alias("adjustment_amt"),
                     patient_paid.alias("patient_paid_amt"), payer_paid.alias("payer_paid_amt"),
                     (bad_c | bad_p | bad_a | bad_pp | bad_qp).alias("bad"),
                 )
-            return F.transform(payers, per_payer)
-        return F.flatten(F.transform(patients, per_patient))
+            return F.transform(s["payers"], per_payer)
+        return F.flatten(F.transform(s["patients"], per_patient))
 
-    return F.flatten(F.transform(summaries, per_summary))
+    return F.flatten(F.transform(F.transform(summaries, read_summary), per_summary))
 
 
-def charge_rows(v: Column) -> Column:
-    lines = F.coalesce(elements(json_fragment(v, "$.Account.charge")), _empty_variants())
+CHARGE_PATHS = {"desc": "$.chargeDesc", "date": "$.date", "code": "$.chargeItemCode", "gl": "$.glCode",
+                "units": "$.service.supplement.value", "amount": "$.amount.value"}
+PAYMENT_PATHS = {"desc": "$.type", "date": "$.date", "remit": "$.remittanceCode", "mode": "$.paymentMode.type",
+                 "plan": "$.payerPlan.display", "amount": "$.paymentPlan.amount.value"}
+ADJUSTMENT_PATHS = {"desc": "$.type", "date": "$.date", "plan": "$.payerPlan.display", "amount": "$.amount.value"}
+
 
-    def per_line(e: Column, i: Column) -> Column:
-        posted, bad_d = _date(e, "$.date")
-        units_text = json_scalar(e, "$.service.supplement.value")
-        units = short_int(units_text)
-        amount, bad_a = _amount(e, "$.amount.value")
+def charge_rows(v: Column) -> Column:
+    def build(t: Column, pos: Column) -> Column:
+        posted, bad_d = _date(t["date"])
+        units = short_int(t["units"])
+        amount, bad_a = _amount(t["amount"])
         return F.struct(
-            i.cast("int").alias("pos"),
-            cut(json_scalar(e, "$.chargeDesc"), 2000).alias("charge_desc"),
+            pos.alias("pos"),
+            cut(t["desc"], 2000).alias("charge_desc"),
             posted.alias("posted_date"),
-            cut(json_scalar(e, "$.chargeItemCode"), 20).alias("charge_code"),
-            cut(json_scalar(e, "$.glCode"), 20).alias("gl_code"),
+            cut(t["code"], 20).alias("charge_code"),
+            cut(t["gl"], 20).alias("gl_code"),
             units.alias("units"),
             amount.alias("charge_amt"),
-            (bad_d | bad_a | (_nonblank(units_text) & units.isNull())).alias("bad"),
+            (bad_d | bad_a | (_nonblank(t["units"]) & units.isNull())).alias("bad"),
         )
-    return F.transform(lines, per_line)
+    return _rows(json_fragment(v, "$.Account.charge"), CHARGE_PATHS, build)
 
 
 def payment_rows(v: Column) -> Column:
-    lines = F.coalesce(elements(json_fragment(v, "$.Account.payment")), _empty_variants())
-
-    def per_line(e: Column, i: Column) -> Column:
-        posted, bad_d = _date(e, "$.date")
-        amount, bad_a = _amount(e, "$.paymentPlan.amount.value")
+    def build(t: Column, pos: Column) -> Column:
+        posted, bad_d = _date(t["date"])
+        amount, bad_a = _amount(t["amount"])
         return F.struct(
-            i.cast("int").alias("pos"),
-            cut(json_scalar(e, "$.type"), 2000).alias("payment_desc"),
+            pos.alias("pos"),
+            cut(t["desc"], 2000).alias("payment_desc"),
             posted.alias("posted_date"),
-            cut(json_scalar(e, "$.remittanceCode"), 20).alias("remittance_code"),
-            cut(json_scalar(e, "$.paymentMode.type"), 10).alias("payment_type"),
-            cut(json_scalar(e, "$.payerPlan.display"), 2000).alias("payer_plan_name"),
+            cut(t["remit"], 20).alias("remittance_code"),
+            cut(t["mode"], 10).alias("payment_type"),
+            cut(t["plan"], 2000).alias("payer_plan_name"),
             amount.alias("payment_amt"),
             (bad_d | bad_a).alias("bad"),
         )
-    return F.transform(lines, per_line)
+    return _rows(json_fragment(v, "$.Account.payment"), PAYMENT_PATHS, build)
 
 
 def adjustment_rows(v: Column) -> Column:
-    lines = F.coalesce(elements(json_fragment(v, "$.Account.adjustment")), _empty_variants())
-
-    def per_line(e: Column, i: Column) -> Column:
-        posted, bad_d = _date(e, "$.date")
-        amount, bad_a = _amount(e, "$.amount.value")
+    def build(t: Column, pos: Column) -> Column:
+        posted, bad_d = _date(t["date"])
+        amount, bad_a = _amount(t["amount"])
         return F.struct(
-            i.cast("int").alias("pos"),
-            cut(json_scalar(e, "$.type"), 2000).alias("adjustment_desc"),
+            pos.alias("pos"),
+            cut(t["desc"], 2000).alias("adjustment_desc"),
             posted.alias("posted_date"),
-            cut(json_scalar(e, "$.payerPlan.display"), 2000).alias("payer_plan_name"),
+            cut(t["plan"], 2000).alias("payer_plan_name"),
             amount.alias("adjustment_amt"),
             (bad_d | bad_a).alias("bad"),
         )
-    return F.transform(lines, per_line)
+    return _rows(json_fragment(v, "$.Account.adjustment"), ADJUSTMENT_PATHS, build)
 
 
 SUMMARY_FIELDS = ["charge_amt", "paid_amt", "adjustment_amt", "patient_paid_amt", "payer_paid_amt"]
