@@ -15,18 +15,18 @@ PENDING_COLUMNS = ["worklist_id", "req_date", "request_type", "request_no", "fac
 FEED_COLUMNS = ["facility_code", "request_type", "account_number", "user_name", "status_code", "notes"]
 
 
-def _eq(c: Column, value: int) -> Column:
-    return F.coalesce(c == value, F.lit(False))
-
-
 def finished(status: Column) -> Column:
-    """Status neither pending (1) nor null."""
-    return F.coalesce(status != 1, F.lit(False))
+    """Status neither pending (1) nor null, as a filter.
+
+    Plain comparisons (a null drops the row in a filter) so that the
+    predicate reaches the Parquet scan.
+    """
+    return status != 1
 
 
 def pending_worklist(worklist: DataFrame) -> DataFrame:
     """Tasks waiting for checkout: status 1 and unlocked; takes no lock."""
-    return worklist.where(_eq(F.col("status_code"), 1) & _eq(F.col("lock_flag"), 0)).select(*PENDING_COLUMNS)
+    return worklist.where((F.col("status_code") == 1) & (F.col("lock_flag") == 0)).select(*PENDING_COLUMNS)
 
 
 def flagged_worklist(worklist: DataFrame, request_types: list[str] | tuple[str, ...]) -> DataFrame:

@@ -31,8 +31,8 @@ def _short(value: int) -> Column:
 
 
 def claimable(status: Column, lock: Column) -> Column:
-    """Pending and unlocked; nulls are never claimable."""
-    return F.coalesce((status == M.STATUS_PENDING) & (lock == M.UNLOCKED), F.lit(False))
+    """Pending and unlocked, as a filter: null where a code is null, so never claimed."""
+    return (status == M.STATUS_PENDING) & (lock == M.UNLOCKED)
 
 
 def claim_mark(requests: DataFrame, n: int | None = None) -> Column:
@@ -60,7 +60,7 @@ def claim_requests(requests: DataFrame, n: int | None = None) -> tuple[DataFrame
     Returns ``(claimed, new_store)``: the claimed rows with lock 1, and the
     whole store in which exactly those rows changed, only in ``lock_flag``.
     """
-    mark = claim_mark(requests, n)
+    mark = F.coalesce(claim_mark(requests, n), F.lit(False))
     store = requests.withColumn("_claimed", mark).withColumn(
         "lock_flag", F.when(F.col("_claimed"), _short(M.LOCKED)).otherwise(F.col("lock_flag")))
     claimed = store.where("_claimed").drop("_claimed")
