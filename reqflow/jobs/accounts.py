@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from reqflow.context import DEFAULT_CONTEXT as CTX
 from reqflow.functions import elements, json_fragment
 from reqflow.jobs.common import seeded_store
+from reqflow.jobs.json_sql import (
+    ACCOUNT_DOCUMENTS, element, iso_date, ledger_sql, money, positions, scalar, short_int,
+)
 from reqflow.operators import rules, shred
 from reqflow.plans import ingest
 from reqflow.schemas import REJECTS, REQUEST_COLUMNS, REQUESTS
@@ -23,6 +26,18 @@ def account_documents(spark: SparkSession, folder: str) -> DataFrame:
     return parsed.where(F.col("v").isNotNull()).dropDuplicates(["doc_id"]).drop("body")
 
 
+SHRED_JSON_SQL = f"""
+WITH {ACCOUNT_DOCUMENTS},
+a AS (SELECT doc_id, json_extract(j, '$.Patient.address') AS a FROM d),
+u AS (SELECT doc_id, a, unnest({positions('a', outer=True)}) AS pos FROM a),
+x AS (SELECT doc_id, pos, CASE WHEN pos IS NOT NULL THEN {element('a', 'pos')} END AS el FROM u)
+SELECT doc_id, CAST(pos AS INTEGER) AS pos, {scalar('el', '$.line[0]')} AS line1, {scalar('el', '$.line[1]')} AS line2,
+  {scalar('el', '$.city')} AS city, {scalar('el', '$.state')} AS state,
+  {scalar('el', '$.postalCode')} AS postal_code
+FROM x
+"""
+
+
 def shred_json(spark: SparkSession, folder: str) -> DataFrame:
     """Patient addresses of every account document, one row per element, kept outer."""
     rows = shred.shred_addresses(account_documents(spark, folder))
@@ -45,22 +60,58 @@ def shred_summary(spark: SparkSession, folder: str) -> DataFrame:
     return _exploded(account_documents(spark, folder), shred.summary_rows(F.col("v")), shred.SUMMARY_FIELDS)
 
 
+SHRED_CHARGES_SQL = ledger_sql("$.Account.charge", [
+    ("charge_desc", f"left({scalar('el', '$.chargeDesc')}, 2000)"),
+    ("posted_date", iso_date(scalar("el", "$.date"))),
+    ("charge_code", f"left({scalar('el', '$.chargeItemCode')}, 20)"),
+    ("gl_code", f"left({scalar('el', '$.glCode')}, 20)"),
+    ("units", short_int(scalar("el", "$.service.supplement.value"))),
+    ("charge_amt", money(scalar("el", "$.amount.value"))),
+])
+
+
 def shred_charges(spark: SparkSession, folder: str) -> DataFrame:
     """One row per charge line of each account document."""
     return _exploded(account_documents(spark, folder), shred.charge_rows(F.col("v")), shred.CHARGE_FIELDS)
 
 
+SHRED_PAYMENTS_SQL = ledger_sql("$.Account.payment", [
+    ("payment_desc", f"left({scalar('el', '$.type')}, 2000)"),
+    ("posted_date", iso_date(scalar("el", "$.date"))),
+    ("remittance_code", f"left({scalar('el', '$.remittanceCode')}, 20)"),
+    ("payment_type", f"left({scalar('el', '$.paymentMode.type')}, 10)"),
+    ("payer_plan_name", f"left({scalar('el', '$.payerPlan.display')}, 2000)"),
+    ("payment_amt", money(scalar("el", "$.paymentPlan.amount.value"))),
+])
+
+
 def shred_payments(spark: SparkSession, folder: str) -> DataFrame:
     """One row per payment line of each account document."""
     return _exploded(account_documents(spark, folder), shred.payment_rows(F.col("v")), shred.PAYMENT_FIELDS)
 
 
+SHRED_ADJUSTMENTS_SQL = ledger_sql("$.Account.adjustment", [
+    ("adjustment_desc", f"left({scalar('el', '$.type')}, 2000)"),
+    ("posted_date", iso_date(scalar("el", "$.date"))),
+    ("payer_plan_name", f"left({scalar('el', '$.payerPlan.display')}, 2000)"),
+    ("adjustment_amt", money(scalar("el", "$.amount.value"))),
+])
+
+
 def shred_adjustments(spark: SparkSession, folder: str) -> DataFrame:
     """One row per adjustment line of each account document."""
     return _exploded(account_documents(spark, folder), shred.adjustment_rows(F.col("v")),
                      shred.ADJUSTMENT_FIELDS)
 
 
+MULTI_ROW_DOCUMENTS_SQL = f"""
+WITH {ACCOUNT_DOCUMENTS},
+a AS (SELECT doc_id, json_extract(j, '$.Patient.address') AS a FROM d)
+SELECT doc_id, CAST(json_array_length(a) AS BIGINT) AS header_rows FROM a
+WHERE json_type(a) = 'ARRAY' AND json_array_length(a) > 1
+"""
+
+
 def multi_row_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Account documents that would give more than one request header."""
     docs = account_documents(spark, folder)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reqflow.context import DEFAULT_CONTEXT as CTX
 from reqflow.functions import append_message, blank_to_null, format_date, full_name, index_file_name
 from reqflow.jobs.common import load, seeded_store
+from reqflow.jobs.json_sql import element, positions, scalar
 from reqflow.operators import checks, lookups, rules, shred
 from reqflow.operators.ids import assign_ids as rank_ids
 from reqflow.plans.ingest import ingest_worklist as ingest_worklist_plan
@@ -160,6 +161,23 @@ def dismiss_bad_debt(spark: SparkSession, folder: str) -> DataFrame:
     return tasks.select("worklist_id", "account_type", "status_code", "lock_flag", "validation_msg", "exception_msg")
 
 
+SHRED_WORKLIST_SQL = f"""
+WITH d AS (SELECT doc_id, CAST(body AS JSON) AS j FROM worklist_docs WHERE json_valid(body)),
+g0 AS (SELECT doc_id, j, unnest({positions('j')}) AS gi FROM d),
+g AS (SELECT doc_id, gi, {element('j', 'gi')} AS g, json_extract({element('j', 'gi')}, '$.task') AS tk FROM g0),
+t0 AS (SELECT doc_id, gi, g, tk, unnest({positions('tk')}) AS ti FROM g),
+t AS (SELECT doc_id, gi, g, {element('tk', 'ti')} AS t, ti FROM t0)
+SELECT doc_id, CAST(gi AS INTEGER) AS group_pos, CAST(ti AS INTEGER) AS task_pos,
+  left({scalar('g', '$.partOf.identifier.value')}, 5) AS request_type,
+  left({scalar('t', '$.focus.reference')}, 50) AS request_no,
+  left({scalar('t', '$.focus.display')}, 4) AS facility_code,
+  left({scalar('t', '$.focus.identifier.value')}, 50) AS account_no,
+  regexp_replace(left({scalar('t', '$.focus.type')}, 50), '(?i)Account-', '', 'g') AS account_type,
+  left({scalar('t', '$.focus.supplement.value')}, 50) AS mrn
+FROM t
+"""
+
+
 def shred_worklist(spark: SparkSession, folder: str) -> DataFrame:
     """One row per task of every landed worklist document."""
     return shred.shred_worklist(read_table(spark, folder, "worklist_docs"))
