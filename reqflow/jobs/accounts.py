@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 from reqflow.context import DEFAULT_CONTEXT as CTX
 from reqflow.functions import elements, json_fragment
 from reqflow.jobs.common import seeded_store
+from reqflow.jobs.worklist import WORKLIST_REJECTS_SQL
+from reqflow import messages as M
+from reqflow.context import DEFAULT_CONTEXT
 from reqflow.jobs.json_sql import (
-    ACCOUNT_DOCUMENTS, element, iso_date, ledger_sql, money, positions, scalar, short_int,
+    ACCOUNT_DOCUMENTS, any_element, bad_amount, bad_date, count_elements, element, header_columns, iso_date,
+    ledger_sql, money, nonblank, positions, scalar, short_int,
 )
 from reqflow.operators import rules, shred
 from reqflow.plans import ingest
@@ -45,11 +49,39 @@ def shred_json(spark: SparkSession, folder: str) -> DataFrame:
                        "postal_code")
 
 
+SHRED_ACCOUNT_SQL = f"""
+WITH {ACCOUNT_DOCUMENTS},
+a AS (SELECT doc_id, j, json_extract(j, '$.Patient.address') AS a FROM d),
+u AS (SELECT doc_id, j, a, unnest({positions('a', outer=True)}) AS pos FROM a),
+x AS (SELECT doc_id, j, pos, CASE WHEN pos IS NOT NULL THEN {element('a', 'pos')} END AS el FROM u)
+SELECT doc_id, CAST(pos AS INTEGER) AS addr_pos,
+  {header_columns('j', 'el')}
+FROM x
+"""
+
+
 def shred_account(spark: SparkSession, folder: str) -> DataFrame:
     """Request header rows of every account document."""
     return shred.shred_account(account_documents(spark, folder))
 
 
+SHRED_SUMMARY_SQL = f"""
+WITH {ACCOUNT_DOCUMENTS},
+s0 AS (SELECT doc_id, json_extract(j, '$.Account.summary') AS sn FROM d),
+s1 AS (SELECT doc_id, sn, unnest({positions('sn')}) AS si FROM s0),
+s AS (SELECT doc_id, {element('sn', 'si')} AS s FROM s1),
+p0 AS (SELECT doc_id, s, json_extract(s, '$.patientSummary') AS pn, json_extract(s, '$.payerSummary') AS qn FROM s),
+p1 AS (SELECT doc_id, s, pn, qn, unnest({positions('pn', outer=True)}) AS pi FROM p0),
+p2 AS (SELECT doc_id, s, qn, CASE WHEN pi IS NOT NULL THEN {element('pn', 'pi')} END AS p FROM p1),
+q1 AS (SELECT doc_id, s, p, qn, unnest({positions('qn', outer=True)}) AS qi FROM p2),
+q2 AS (SELECT doc_id, s, p, CASE WHEN qi IS NOT NULL THEN {element('qn', 'qi')} END AS q FROM q1)
+SELECT doc_id, {money(scalar('s', '$.charged.value'))} AS charge_amt, {money(scalar('s', '$.paid.value'))} AS paid_amt,
+  {money(scalar('s', '$.contractualAdjustment.value'))} AS adjustment_amt,
+  {money(scalar('p', '$.paid.value'))} AS patient_paid_amt, {money(scalar('q', '$.paid.value'))} AS payer_paid_amt
+FROM q2
+"""
+
+
 def _exploded(df: DataFrame, column, fields: list[str]) -> DataFrame:
     rows = df.select("doc_id", F.explode(column).alias("_r"))
     return rows.select("doc_id", *[F.col("_r")[f].alias(f) for f in fields])
@@ -118,6 +150,99 @@ def multi_row_documents(spark: SparkSession, folder: str) -> DataFrame:
     n = F.size(elements(json_fragment(F.col("v"), "$.Patient.address")))
     return docs.select("doc_id", n.cast("long").alias("header_rows")).where(F.col("header_rows") > 1)
 
+# Per account document: the header of its first address, the header reject
+# test, the gate of the address and name rules and the ledger checks.
+_STAGED_SQL = f"""
+WITH {ACCOUNT_DOCUMENTS},
+a AS (SELECT doc_id, j, json_extract(j, '$.Patient.address') AS a FROM d),
+h AS (SELECT doc_id, j, {count_elements('a')} AS n_addr,
+        {scalar('j', '$.Patient.dateOfBirth')} AS dob_text,
+        {header_columns('j', "(CASE WHEN json_type(a) = 'ARRAY' THEN json_extract(a, '$[0]') WHEN json_type(a) = 'OBJECT' THEN a END)")}
+      FROM a),
+g AS (SELECT *,
+        n_addr > 1 OR coalesce(length(request_type) > 5, false) OR coalesce(length(patient_name) > 100, false)
+          OR {bad_date('dob_text')} AS header_reject FROM h),
+k AS (SELECT *, NOT header_reject AND address_line1 IS NOT NULL AND address_city IS NOT NULL
+        AND address_state IS NOT NULL AND zip_code IS NOT NULL AND patient_name IS NOT NULL AS gated,
+        {count_elements("json_extract(j, '$.Account.charge')")} AS n_charges,
+        {count_elements("json_extract(j, '$.Account.payment')")} AS n_payments,
+        {count_elements("json_extract(j, '$.Account.adjustment')")} AS n_adjustments FROM g),
+c AS (SELECT *,
+        gated AND {any_element("json_extract(j, '$.Account.summary')", lambda s: f"{bad_amount(scalar(s, '$.charged.value'))} OR {bad_amount(scalar(s, '$.paid.value'))} OR {bad_amount(scalar(s, '$.contractualAdjustment.value'))} OR " + any_element(f"json_extract({s}, '$.patientSummary')", lambda p: bad_amount(scalar(p, '$.paid.value'))) + " OR " + any_element(f"json_extract({s}, '$.payerSummary')", lambda q: bad_amount(scalar(q, '$.paid.value'))))} AS bad_summary,
+        gated AND {any_element("json_extract(j, '$.Account.charge')", lambda e: f"{bad_date(scalar(e, '$.date'))} OR {bad_amount(scalar(e, '$.amount.value'))} OR ({nonblank(scalar(e, '$.service.supplement.value'))} AND {short_int(scalar(e, '$.service.supplement.value'))} IS NULL)")} AS bad_charge,
+        gated AND {any_element("json_extract(j, '$.Account.payment')", lambda e: f"{bad_date(scalar(e, '$.date'))} OR {bad_amount(scalar(e, '$.paymentPlan.amount.value'))}")} AS bad_payment,
+        gated AND {any_element("json_extract(j, '$.Account.adjustment')", lambda e: f"{bad_date(scalar(e, '$.date'))} OR {bad_amount(scalar(e, '$.amount.value'))}")} AS bad_adjustment
+      FROM k),
+b AS (SELECT *, bad_summary OR bad_charge OR bad_payment OR bad_adjustment AS ledger_reject FROM c)
+"""
+
+GATE_DETAILS_SQL = _STAGED_SQL + """
+SELECT doc_id, CAST(n_charges AS INTEGER) AS charges, CAST(n_payments AS INTEGER) AS payments,
+       CAST(n_adjustments AS INTEGER) AS adjustments
+FROM b WHERE gated
+"""
+
+_ADDRESS_MISSING = "(address_line1 IS NULL OR address_city IS NULL OR address_state IS NULL OR zip_code IS NULL)"
+_NAME_MISSING = "(patient_name IS NULL AND NOT " + _ADDRESS_MISSING + ")"
+_R2 = _ADDRESS_MISSING
+_R4 = "NOT (gated AND n_charges > 0)"
+
+
+def _rules_sql(msg: int) -> str:
+    """validation_msg (0) or exception_msg (1) after the address, name and charges rules."""
+    address, name, charges = M.INCOMPLETE_ADDRESS[msg], M.MISSING_NAME[msg], M.NO_CHARGES[msg]
+    first = f"CASE WHEN {_R2} THEN '{address}' END"
+    second = f"CASE WHEN patient_name IS NULL THEN coalesce(({first}) || '; ', '') || '{name}' ELSE ({first}) END"
+    return f"CASE WHEN {_R4} THEN coalesce(({second}) || '; ', '') || '{charges}' ELSE ({second}) END"
+
+
+def ingest_accounts_sql(first_id: str) -> str:
+    """Reference SQL of the account ingest with ids from the SQL expression ``first_id``."""
+    return _STAGED_SQL + f"""
+SELECT CAST(row_number() OVER (ORDER BY doc_id) - 1 + ({first_id}) AS BIGINT) AS req_id,
+  DATE '{DEFAULT_CONTEXT.run_date.isoformat()}' AS req_date, account_number, facility_code, request_type,
+  patient_name, mrn, dob, guarantor_name, address_line1, address_line2, address_city, address_state, zip_code,
+  CAST(CASE WHEN {_R2} OR patient_name IS NULL OR {_R4} THEN 3 ELSE 1 END AS SMALLINT) AS status_code,
+  CAST(0 AS SMALLINT) AS stage_code,
+  CAST(CASE WHEN {_R2} OR patient_name IS NULL THEN 1 ELSE 0 END AS SMALLINT) AS lock_flag,
+  {_rules_sql(0)} AS validation_msg,
+  '{DEFAULT_CONTEXT.host}' AS user_name,
+  {_rules_sql(1)} AS exception_msg
+FROM b WHERE NOT header_reject AND NOT ledger_reject
+"""
+
+
+INGEST_ACCOUNTS_SQL = ingest_accounts_sql(str(DEFAULT_CONTEXT.first_id))
+
+DISMISS_WITHOUT_CHARGES_SQL = _STAGED_SQL + f"""
+SELECT doc_id,
+  CAST(CASE WHEN {_R2} OR patient_name IS NULL OR {_R4} THEN 3 ELSE 1 END AS SMALLINT) AS status_code,
+  CAST(CASE WHEN {_R2} OR patient_name IS NULL THEN 1 ELSE 0 END AS SMALLINT) AS lock_flag,
+  {_rules_sql(0)} AS validation_msg,
+  {_rules_sql(1)} AS exception_msg
+FROM b WHERE NOT header_reject AND NOT ledger_reject
+"""
+
+
+SPLIT_REJECTS_SQL = _STAGED_SQL.replace(
+    "WITH \n", "WITH answered AS (SELECT DISTINCT doc_id, body FROM account_docs "
+    "WHERE body IS NOT NULL AND rtrim(body) <> ''),\n", 1) + f""",
+account_rejects AS (
+  SELECT doc_id, 'account' AS source,
+    CASE WHEN n_addr > 1 THEN 'multiple_rows'
+         WHEN coalesce(length(request_type) > 5, false) THEN 'request_type_too_long'
+         WHEN coalesce(length(patient_name) > 100, false) THEN 'patient_name_too_long'
+         WHEN header_reject THEN 'invalid_dob'
+         WHEN bad_summary THEN 'invalid_summary_amount'
+         WHEN bad_charge THEN 'invalid_charge'
+         WHEN bad_payment THEN 'invalid_payment'
+         ELSE 'invalid_adjustment' END AS reason
+  FROM b WHERE header_reject OR ledger_reject
+  UNION ALL
+  SELECT doc_id, 'account', 'malformed_json' FROM answered WHERE NOT json_valid(body))
+SELECT * FROM ({WORKLIST_REJECTS_SQL}) UNION ALL SELECT * FROM account_rejects
+"""
+
 
 def gate_details(spark: SparkSession, folder: str) -> DataFrame:
     """Documents whose request survives the address and name rules, with their ledger sizes."""

@@ -55,6 +55,34 @@ def run_day(store: Store, worklist_docs: DataFrame, account_docs: DataFrame, ctx
     return lookups.status_feed(store.read("request_store", REQUESTS), store.read("task_store", WORKLIST))
 
 
+def _daily_cycle_sql() -> str:
+    from reqflow.jobs.accounts import ingest_accounts_sql
+    from reqflow.jobs.fulfilment import ATTEMPTS_SQL, OUTCOMES_SQL
+    from reqflow.jobs.worklist import STATUS_FEED_SQL, ingest_worklist_sql
+
+    outcomes = OUTCOMES_SQL.replace("FROM request_store r", "FROM extended_requests r")
+    feed = (STATUS_FEED_SQL.replace("FROM request_store r", "FROM updated_requests r")
+            .replace("FROM request_store WHERE", "FROM updated_requests WHERE")
+            .replace("FROM task_store t", "FROM extended_tasks t"))
+    assert ATTEMPTS_SQL in OUTCOMES_SQL
+    return f"""
+WITH new_tasks AS ({ingest_worklist_sql("(SELECT coalesce(max(worklist_id), 0) + 1 FROM task_store)")}),
+extended_tasks AS (SELECT * FROM task_store UNION ALL SELECT * FROM new_tasks),
+new_requests AS ({ingest_accounts_sql("(SELECT coalesce(max(req_id), 0) + 1 FROM request_store)")}),
+extended_requests AS (SELECT * FROM request_store UNION ALL SELECT * FROM new_requests),
+outcomes AS ({outcomes}),
+updated_requests AS (
+  SELECT r.* REPLACE (coalesce(o.stage_code, r.stage_code) AS stage_code,
+                      CASE WHEN o.req_id IS NULL THEN r.status_code ELSE o.status_code END AS status_code,
+                      CASE WHEN o.req_id IS NULL THEN r.lock_flag ELSE o.lock_flag END AS lock_flag)
+  FROM extended_requests r LEFT JOIN outcomes o ON o.req_id = r.req_id)
+{feed}
+"""
+
+
+DAILY_CYCLE_SQL = _daily_cycle_sql()
+
+
 def daily_cycle(spark: SparkSession, folder: str) -> DataFrame:
     """The status feed after one day over the tables in ``folder``, with every step's outputs written."""
     store = seeded_store(spark, "daily-cycle", folder, *STORE_TABLES)

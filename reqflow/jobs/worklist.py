@@ -161,20 +161,55 @@ def dismiss_bad_debt(spark: SparkSession, folder: str) -> DataFrame:
     return tasks.select("worklist_id", "account_type", "status_code", "lock_flag", "validation_msg", "exception_msg")
 
 
-SHRED_WORKLIST_SQL = f"""
-WITH d AS (SELECT doc_id, CAST(body AS JSON) AS j FROM worklist_docs WHERE json_valid(body)),
+# Worklist tasks of every valid document, as the CTE ``tasks``.
+_TASKS_CTE = f"""
+d AS (SELECT doc_id, CAST(body AS JSON) AS j FROM worklist_docs WHERE json_valid(body)),
 g0 AS (SELECT doc_id, j, unnest({positions('j')}) AS gi FROM d),
 g AS (SELECT doc_id, gi, {element('j', 'gi')} AS g, json_extract({element('j', 'gi')}, '$.task') AS tk FROM g0),
 t0 AS (SELECT doc_id, gi, g, tk, unnest({positions('tk')}) AS ti FROM g),
-t AS (SELECT doc_id, gi, g, {element('tk', 'ti')} AS t, ti FROM t0)
-SELECT doc_id, CAST(gi AS INTEGER) AS group_pos, CAST(ti AS INTEGER) AS task_pos,
-  left({scalar('g', '$.partOf.identifier.value')}, 5) AS request_type,
-  left({scalar('t', '$.focus.reference')}, 50) AS request_no,
-  left({scalar('t', '$.focus.display')}, 4) AS facility_code,
-  left({scalar('t', '$.focus.identifier.value')}, 50) AS account_no,
-  regexp_replace(left({scalar('t', '$.focus.type')}, 50), '(?i)Account-', '', 'g') AS account_type,
-  left({scalar('t', '$.focus.supplement.value')}, 50) AS mrn
-FROM t
+t AS (SELECT doc_id, gi, g, {element('tk', 'ti')} AS t, ti FROM t0),
+tasks AS (
+  SELECT doc_id, CAST(gi AS INTEGER) AS group_pos, CAST(ti AS INTEGER) AS task_pos,
+    left({scalar('g', '$.partOf.identifier.value')}, 5) AS request_type,
+    left({scalar('t', '$.focus.reference')}, 50) AS request_no,
+    left({scalar('t', '$.focus.display')}, 4) AS facility_code,
+    left({scalar('t', '$.focus.identifier.value')}, 50) AS account_no,
+    regexp_replace(left({scalar('t', '$.focus.type')}, 50), '(?i)Account-', '', 'g') AS account_type,
+    left({scalar('t', '$.focus.supplement.value')}, 50) AS mrn
+  FROM t),
+too_long AS (
+  SELECT DISTINCT doc_id FROM tasks
+  WHERE length(request_no) > 40 OR length(account_no) > 40 OR length(mrn) > 40 OR length(account_type) > 10)
+"""
+
+SHRED_WORKLIST_SQL = f"WITH {_TASKS_CTE} SELECT * FROM tasks"
+
+_BAD_DEBT = "upper(rtrim(account_type)) = 'BD'"
+
+def ingest_worklist_sql(first_id: str) -> str:
+    """Reference SQL of the worklist ingest with ids from the SQL expression ``first_id``."""
+    return f"""
+WITH {_TASKS_CTE}
+SELECT CAST(row_number() OVER (ORDER BY doc_id, group_pos, task_pos) - 1 + ({first_id}) AS BIGINT) AS worklist_id,
+  DATE '{CTX.run_date.isoformat()}' AS req_date, request_type, request_no, facility_code, mrn, account_no,
+  account_type,
+  CAST(CASE WHEN {_BAD_DEBT} THEN 3 ELSE 1 END AS SMALLINT) AS status_code,
+  CAST(0 AS SMALLINT) AS stage_code,
+  CAST(CASE WHEN {_BAD_DEBT} THEN 1 ELSE 0 END AS SMALLINT) AS lock_flag,
+  CASE WHEN {_BAD_DEBT} THEN 'Unable to process. Account in bad debt' END AS validation_msg,
+  '{CTX.user}' AS user_name,
+  CASE WHEN {_BAD_DEBT} THEN 'Business rule - Dismissed request - account in bad debt' END AS exception_msg
+FROM tasks WHERE doc_id NOT IN (SELECT doc_id FROM too_long)
+"""
+
+
+INGEST_WORKLIST_SQL = ingest_worklist_sql(str(CTX.first_id))
+
+# Worklist documents rejected whole, in the form of the reject table.
+WORKLIST_REJECTS_SQL = f"""
+SELECT doc_id, 'worklist' AS source, 'malformed_json' AS reason FROM worklist_docs WHERE NOT json_valid(body)
+UNION ALL
+SELECT doc_id, 'worklist', 'value_too_long' FROM (WITH {_TASKS_CTE} SELECT doc_id FROM too_long)
 """
 
 

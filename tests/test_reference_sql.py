@@ -8,11 +8,11 @@ import os
 import duckdb
 import pytest
 
-from reqflow.jobs import accounts, fulfilment, worklist
+from reqflow.jobs import accounts, cycle, fulfilment, worklist
 
 CASES = {
     name[:-4].lower(): (module, getattr(module, name))
-    for module in (worklist, accounts, fulfilment)
+    for module in (worklist, accounts, fulfilment, cycle)
     for name in dir(module)
     if name.endswith("_SQL") and not name.startswith("_") and hasattr(module, name[:-4].lower())
 }
