@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reqflow.context import DEFAULT_CONTEXT, RunContext
 from reqflow.jobs.common import seeded_store
@@ -13,16 +12,11 @@ from reqflow.plans.ingest import ingest_accounts, ingest_worklist
 from reqflow.schemas import FACILITY_MAP, REQUESTS, STEP_FAILURES, TEMPLATE_FILES, WORKLIST
 from reqflow.sources.store import Store
 from reqflow.sources.tables import read_table
+from reqflow.streaming.ingest import next_free_id
 
 STORE_TABLES = ("task_store", "request_store", "facility_map", "template_files", "step_failures")
 
 
-def next_id(df: DataFrame, column: str) -> int:
-    """One above the largest id (1 for an empty table)."""
-    top = df.agg(F.max(column)).first()[0]
-    return 1 if top is None else int(top) + 1
-
-
 def run_day(store: Store, worklist_docs: DataFrame, account_docs: DataFrame, ctx: RunContext) -> DataFrame:
     """Run the day's four steps against ``store``; each step commits its own batch.
 
@@ -30,18 +24,19 @@ def run_day(store: Store, worklist_docs: DataFrame, account_docs: DataFrame, ctx
     after a stop resumes where it stopped.  Returns the status feed.
     """
     day = ctx.run_date.isoformat()
-    tasks = store.read("task_store", WORKLIST)
     if not store.has_batch(f"worklist-{day}"):
-        wl = ingest_worklist(worklist_docs, ctx, next_id(tasks, "worklist_id"))
+        first = next_free_id(store, "next_worklist_id", "task_store", WORKLIST, "worklist_id")
+        wl = ingest_worklist(worklist_docs, ctx, first)
         store.commit(f"worklist-{day}", appends={
-            "task_store": wl.tasks, "rejects": wl.rejects, "worklist_doc_ids": wl.doc_ids})
-    requests = store.read("request_store", REQUESTS)
+            "task_store": wl.tasks, "rejects": wl.rejects, "worklist_doc_ids": wl.doc_ids},
+            meta={"next_worklist_id": first + wl.tasks.count()})
     if not store.has_batch(f"accounts-{day}"):
-        acc = ingest_accounts(account_docs, ctx, next_id(requests, "req_id"))
+        first = next_free_id(store, "next_req_id", "request_store", REQUESTS, "req_id")
+        acc = ingest_accounts(account_docs, ctx, first)
         store.commit(f"accounts-{day}", appends={
             "request_store": acc.requests, "summary": acc.summary, "charges": acc.charges,
             "payments": acc.payments, "adjustments": acc.adjustments, "rejects": acc.rejects,
-            "account_doc_ids": acc.doc_ids})
+            "account_doc_ids": acc.doc_ids}, meta={"next_req_id": first + acc.requests.count()})
     if not store.has_batch(f"fulfil-{day}"):
         batch = fulfil_requests(store.read("request_store", REQUESTS), store.read("facility_map", FACILITY_MAP),
                                 store.read("template_files", TEMPLATE_FILES),

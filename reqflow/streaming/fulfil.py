@@ -9,6 +9,7 @@ from reqflow.operators import export
 from reqflow.plans.fulfil import fulfil_requests
 from reqflow.schemas import REQUESTS
 from reqflow.sources.store import Store
+from reqflow.streaming.ingest import unseen
 
 
 def stream_fulfil(spark: SparkSession, landing: str, store: Store, checkpoint: str, facility_map: DataFrame,
@@ -28,9 +29,7 @@ def stream_fulfil(spark: SparkSession, landing: str, store: Store, checkpoint: s
         key = f"{name}-{batch_id}"
         if store.has_batch(key):
             return
-        arrived = batch.dropDuplicates(["req_id"])
-        if store.paths("request_store"):
-            arrived = arrived.join(store.read("request_store", REQUESTS).select("req_id"), "req_id", "left_anti")
+        arrived = unseen(batch, store, "request_store", "req_id")
         result = fulfil_requests(arrived, facility_map, templates, step_failures, ctx)
         store.commit(key, appends={
             "request_store": result.new_store, "outcomes": result.outcomes, "index_lines": result.index_lines,
