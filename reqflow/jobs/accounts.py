@@ -25,9 +25,8 @@ from reqflow.sources.tables import read_table
 
 def account_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct account documents whose body is valid JSON, parsed (``doc_id``, ``v``)."""
-    docs = read_table(spark, folder, "account_docs")
-    parsed = shred.parsed_documents(ingest.answered(docs).select("doc_id", "body"))
-    return parsed.where(F.col("v").isNotNull()).dropDuplicates(["doc_id"]).drop("body")
+    docs = ingest.unique_documents(ingest.answered(read_table(spark, folder, "account_docs")).select("doc_id", "body"))
+    return shred.parsed_documents(docs).where(F.col("v").isNotNull()).drop("body")
 
 
 SHRED_JSON_SQL = f"""

@@ -76,7 +76,9 @@ def unmatched_worklist(worklist: DataFrame, requests: DataFrame) -> DataFrame:
 
     Strings compare ignoring case and trailing spaces; a null key matches
     nothing.  Tasks with a null key are kept without entering the join, so a
-    large group of null keys never lands in one shuffle partition.
+    large group of null keys never lands in one shuffle partition; request
+    keys are made distinct map-side first, which also gives the join its
+    partitioning.
     """
     done = worklist.where(finished(F.col("status_code")))
     keyed = done.withColumns({f"_k{i}": code_key(F.col(t)) for i, (t, _) in enumerate(_TASK_KEY)}) \
@@ -86,7 +88,7 @@ def unmatched_worklist(worklist: DataFrame, requests: DataFrame) -> DataFrame:
     for k in key_cols:
         has_key = has_key & F.col(k).isNotNull()
     req_keys = requests.select(*[code_key(F.col(r)).alias(f"_k{i}") for i, (_, r) in enumerate(_TASK_KEY)],
-                               F.col("req_date").alias("_k3")).dropna()
+                               F.col("req_date").alias("_k3")).dropna().distinct()
     joined = keyed.where(has_key).join(req_keys, key_cols, "left_anti")
     return joined.unionByName(keyed.where(~has_key)).drop(*key_cols)
 

@@ -82,16 +82,21 @@ def answered(account_docs: DataFrame) -> DataFrame:
     return account_docs.where(F.col("body").isNotNull() & (F.rtrim(F.col("body")) != ""))
 
 
-def account_stage(account_docs: DataFrame) -> DataFrame:
-    """Parsed, deduplicated account documents, range-partitioned on doc_id and materialised.
+def unique_documents(docs: DataFrame) -> DataFrame:
+    """One row per ``doc_id``; copies of one id are identical, so any one is kept.
 
-    Copies of one ``doc_id`` are identical, so one is kept; the dedup reuses
-    the range partitioning and adds no shuffle.
+    The aggregation combines copies inside each task before the shuffle, so
+    even a document delivered millions of times sends at most one copy per
+    task across the network.
     """
-    parsed = parsed_documents(answered(account_docs).select("doc_id", "body"))
+    return docs.dropDuplicates(["doc_id"])
+
+
+def account_stage(account_docs: DataFrame) -> DataFrame:
+    """Deduplicated, parsed account documents, range-partitioned on doc_id and materialised."""
+    parsed = parsed_documents(unique_documents(answered(account_docs).select("doc_id", "body")))
     docs = account_documents(parsed)
-    ranged = docs.repartitionByRange("doc_id").dropDuplicates(["doc_id"])
-    return ranged.sortWithinPartitions("doc_id").checkpoint(eager=True)
+    return docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id").checkpoint(eager=True)
 
 
 def ingest_accounts(account_docs: DataFrame, ctx: RunContext, first_id: int | None = None) -> AccountBatch:
