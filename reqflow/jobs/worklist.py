@@ -14,7 +14,7 @@ from reqflow.operators.ids import assign_ids as rank_ids
 from reqflow.plans.ingest import ingest_worklist as ingest_worklist_plan
 from reqflow.schemas import REJECTS, WORKLIST, WORKLIST_COLUMNS
 from reqflow.session import work_folder
-from reqflow.sources.tables import read_table, write_table as write_parquet_table
+from reqflow.sources.tables import read_table, read_written_table, write_table as write_parquet_table
 
 _KEY = "upper(rtrim({}))"
 
@@ -266,7 +266,7 @@ def write_table(spark: SparkSession, folder: str) -> DataFrame:
     path = work_folder(spark, "write-table") + "/task_store"
     write_parquet_table(tasks, path, "overwrite")
     write_parquet_table(tasks, path, "append")
-    return spark.read.schema(WORKLIST).parquet(path).select(*WORKLIST_COLUMNS)
+    return read_written_table(spark, path, WORKLIST).select(*WORKLIST_COLUMNS)
 
 
 def _violations(table: str, column: str, key: str) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -20,7 +21,9 @@ def land_files(df: DataFrame, folder: str, name_col: str, body_col: str, mtime_c
     """Write each row's ``body_col`` as the file ``folder/<name_col>``, UTF-8, byte for byte.
 
     The executors write the files, a partition at a time; nothing passes
-    through the driver.  On a local file system ``mtime_col`` (a timestamp)
+    through the driver.  Each file is written under a private temporary name
+    and moved into place, so a reader never sees half a file; a name that
+    already exists is left as it is.  On a local file system ``mtime_col`` (a timestamp)
     becomes the file's modification time, which is the order in which a
     file stream picks files up.  Returns one row per written file: ``name``
     and ``bytes``.
@@ -31,20 +34,26 @@ def land_files(df: DataFrame, folder: str, name_col: str, body_col: str, mtime_c
         cols.append(F.unix_micros(F.col(mtime_col).cast("timestamp")).alias("mtime_us"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs as pafs
+
         fs, base = _filesystem(root)
         local = root.startswith("file:") or root.startswith("/")
         for pdf in batches:
             sizes = []
             for i, (name, body) in enumerate(zip(pdf["name"], pdf["body"])):
                 path = f"{base}/{name}"
-                fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
                 data = ("" if body is None else body).encode("utf-8")
-                with fs.open_output_stream(path) as out:
+                sizes.append(len(data))
+                if fs.get_file_info(path).type != pafs.FileType.NotFound:
+                    continue  # landed by an earlier attempt of this task; never overwritten
+                fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
+                part = f"{path}.{uuid.uuid4().hex}.part"
+                with fs.open_output_stream(part) as out:
                     out.write(data)
                 if local and "mtime_us" in pdf:
                     seconds = int(pdf["mtime_us"].iloc[i]) / 1e6
-                    os.utime(path, (seconds, seconds))
-                sizes.append(len(data))
+                    os.utime(part, (seconds, seconds))
+                fs.move(part, path)
             yield pd.DataFrame({"name": pdf["name"], "bytes": pd.Series(sizes, dtype="int64")})
 
     return df.select(*cols).mapInPandas(write, "name string, bytes long")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,8 +32,28 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, mode: str = "append") -> None:
-    """Write rows to a Parquet table: ``append`` adds rows (creating it when absent),
-    ``overwrite`` replaces all rows."""
+    """Write rows to the table at ``path``: ``append`` adds rows (creating the table when
+    absent), ``overwrite`` makes the given rows the whole table.
+
+    The table is a batch-committed folder (see :class:`reqflow.sources.store.Store`):
+    an overwrite writes a new version and switches to it in one marker, so no
+    existing file is deleted and readers of the old version are undisturbed.
+    Read it back with :func:`read_written_table`.
+    """
+    from reqflow.sources.store import Store
+
     if mode not in ("append", "overwrite"):
         raise ValueError(f"unknown write mode {mode!r}")
-    df.write.mode(mode).parquet(path)
+    store = Store(df.sparkSession, path)
+    batch = f"{mode}-{uuid.uuid4().hex}"
+    if mode == "append":
+        store.commit(batch, appends={"rows": df})
+    else:
+        store.commit(batch, replaces={"rows": df})
+
+
+def read_written_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The current rows of a table written by :func:`write_table`."""
+    from reqflow.sources.store import Store
+
+    return Store(spark, path).read("rows", schema)

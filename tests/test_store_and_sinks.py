@@ -13,7 +13,7 @@ from reqflow.schemas import WORKLIST, WORKLIST_COLUMNS
 from reqflow.sources.documents import read_documents
 from reqflow.sources.landing import land_files
 from reqflow.sources.store import Store
-from reqflow.sources.tables import read_table, write_table
+from reqflow.sources.tables import conform, read_table, read_written_table, write_table
 from reqflow.streaming.ingest import stream_ingest_worklist
 
 CTX = RunContext()
@@ -41,11 +41,13 @@ def test_write_table_append_and_overwrite(spark, sf001, scratch):
     path = f"{scratch}/tasks"
     write_table(tasks, path, "append")
     write_table(tasks, path, "append")
-    back = spark.read.schema(WORKLIST).parquet(path).select(*WORKLIST_COLUMNS)
+    back = read_written_table(spark, path, WORKLIST).select(*WORKLIST_COLUMNS)
     assert back.exceptAll(tasks.unionByName(tasks)).count() == 0 and back.count() == 2 * tasks.count()
+    before = sorted(os.listdir(os.path.join(path, "rows")))
     write_table(tasks, path, "overwrite")
-    again = spark.read.parquet(path)
-    assert again.count() == tasks.count() and again.schema == tasks.schema
+    again = read_written_table(spark, path, WORKLIST)
+    assert again.count() == tasks.count() and again.schema == conform(tasks, WORKLIST).schema
+    assert set(before) <= set(os.listdir(os.path.join(path, "rows")))
 
 
 def test_documents_round_trip_exactly(spark, sf001, scratch):
