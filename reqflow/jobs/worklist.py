@@ -218,6 +218,16 @@ def shred_worklist(spark: SparkSession, folder: str) -> DataFrame:
     return shred.shred_worklist(read_table(spark, folder, "worklist_docs"))
 
 
+APPLY_DEFAULTS_SQL = f"""
+WITH {_TASKS_CTE}
+SELECT doc_id, group_pos, task_pos, request_type, request_no, facility_code, account_no, account_type, mrn,
+  DATE '{CTX.run_date.isoformat()}' AS req_date, CAST(1 AS SMALLINT) AS status_code,
+  CAST(0 AS SMALLINT) AS stage_code, CAST(0 AS SMALLINT) AS lock_flag, '{CTX.user}' AS user_name,
+  CAST(NULL AS VARCHAR) AS validation_msg, CAST(NULL AS VARCHAR) AS exception_msg
+FROM tasks
+"""
+
+
 def apply_defaults(spark: SparkSession, folder: str) -> DataFrame:
     """Shredded tasks with the columns a new worklist row omits filled in."""
     rows = shred.shred_worklist(read_table(spark, folder, "worklist_docs"))
@@ -227,6 +237,14 @@ def apply_defaults(spark: SparkSession, folder: str) -> DataFrame:
         "validation_msg", "exception_msg")
 
 
+ASSIGN_IDS_SQL = f"""
+WITH {_TASKS_CTE}
+SELECT doc_id, group_pos, task_pos,
+  CAST(row_number() OVER (ORDER BY doc_id, group_pos, task_pos) - 1 + {CTX.first_id} AS BIGINT) AS worklist_id
+FROM tasks
+"""
+
+
 def assign_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Stable, consecutive ids for shredded tasks in document order."""
     rows = shred.shred_worklist(read_table(spark, folder, "worklist_docs"))
