@@ -17,8 +17,9 @@ def _filesystem(folder: str):
     return pafs.FileSystem.from_uri(folder)
 
 
-def land_files(df: DataFrame, folder: str, name_col: str, body_col: str, mtime_col: str | None = None) -> DataFrame:
-    """Write each row's ``body_col`` as the file ``folder/<name_col>``, UTF-8, byte for byte.
+def land_files(df: DataFrame, folder: str, name_col: str, body_col: str, mtime_col: str | None = None,
+               encoding: str = "utf-8") -> DataFrame:
+    """Write each row's ``body_col`` as the file ``folder/<name_col>`` in ``encoding`` (UTF-8 by default).
 
     The executors write the files, a partition at a time; nothing passes
     through the driver.  Each file is written under a private temporary name
@@ -42,7 +43,7 @@ def land_files(df: DataFrame, folder: str, name_col: str, body_col: str, mtime_c
             sizes = []
             for i, (name, body) in enumerate(zip(pdf["name"], pdf["body"])):
                 path = f"{base}/{name}"
-                data = ("" if body is None else body).encode("utf-8")
+                data = ("" if body is None else body).encode(encoding)
                 sizes.append(len(data))
                 if fs.get_file_info(path).type != pafs.FileType.NotFound:
                     continue  # landed by an earlier attempt of this task; never overwritten

@@ -87,3 +87,16 @@ def test_index_line_is_valid_csv_and_report_keeps_nulls(spark):
     assert list(record) == [k for k, _ in export.REPORT_KEYS]
     assert record["StatusDescription"] is None and record["ProcessStatus"] == "Pass"
     assert record["StartProcess"] == "2026-12-31 08:00:00:125"
+
+
+def test_index_files_per_request_and_batched(spark, scratch):
+    lines = spark.createDataFrame([(1, "Ann Lee_A1_M1.DAT", '"a","b"'), (2, "Bo_A2_M2.DAT", '"c","ü"')],
+                                  "req_id long, file_name string, line string")
+    export.write_index_files(lines, f"{scratch}/one", per_request=True)
+    assert open(f"{scratch}/one/Ann Lee_A1_M1.DAT", encoding="utf-8").read() == '"a","b"'
+    assert open(f"{scratch}/one/Bo_A2_M2.DAT", encoding="utf-8").read() == '"c","ü"'
+    export.write_index_files(lines, f"{scratch}/many")
+    back = sorted(r.value for r in spark.read.text(f"{scratch}/many").collect())
+    assert back == ['"a","b"', '"c","ü"']
+    export.write_index_files(lines, f"{scratch}/wide", per_request=True, encoding="utf-16le")
+    assert open(f"{scratch}/wide/Bo_A2_M2.DAT", "rb").read() == '"c","ü"'.encode("utf-16le")
