@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reqflow.plans.versions import with_bucket
 from reqflow.session import work_folder
 from reqflow.sources.store import Store
 from reqflow.sources.tables import read_table, table_path
@@ -14,7 +15,16 @@ def load(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
 
 
 def seeded_store(spark: SparkSession, run_name: str, folder: str, *names: str) -> Store:
-    """A new store whose first version of each named table is the input table, used in place."""
+    """A new store whose first version of each named table is the input table.
+
+    Tables are used in place, except the request store, which is copied
+    once into id buckets so that later versions rewrite only the buckets
+    they change.
+    """
     store = Store(spark, work_folder(spark, run_name))
-    store.commit("seed", replaces={n: table_path(folder, n) for n in names})
+    flat = {n: table_path(folder, n) for n in names if n != "request_store"}
+    bucketed = {}
+    if "request_store" in names:
+        bucketed["request_store"] = ("rewrite", with_bucket(read_table(spark, folder, "request_store")))
+    store.commit("seed", replaces=flat, bucketed=bucketed)
     return store

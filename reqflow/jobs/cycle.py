@@ -9,6 +9,7 @@ from reqflow.jobs.common import seeded_store
 from reqflow.operators import export, lookups
 from reqflow.plans.fulfil import fulfil_requests
 from reqflow.plans.ingest import ingest_accounts, ingest_worklist
+from reqflow.plans.versions import commit_request_version, with_bucket
 from reqflow.schemas import FACILITY_MAP, REQUESTS, STEP_FAILURES, TEMPLATE_FILES, WORKLIST
 from reqflow.sources.store import Store
 from reqflow.sources.tables import read_table
@@ -34,14 +35,15 @@ def run_day(store: Store, worklist_docs: DataFrame, account_docs: DataFrame, ctx
         first = next_free_id(store, "next_req_id", "request_store", REQUESTS, "req_id")
         acc = ingest_accounts(account_docs, ctx, first)
         store.commit(f"accounts-{day}", appends={
-            "request_store": acc.requests, "summary": acc.summary, "charges": acc.charges,
+            "summary": acc.summary, "charges": acc.charges,
             "payments": acc.payments, "adjustments": acc.adjustments, "rejects": acc.rejects,
-            "account_doc_ids": acc.doc_ids}, meta={"next_req_id": first + acc.requests.count()})
+            "account_doc_ids": acc.doc_ids}, bucketed={"request_store": ("append", with_bucket(acc.requests))},
+            meta={"next_req_id": first + acc.requests.count()})
     if not store.has_batch(f"fulfil-{day}"):
         batch = fulfil_requests(store.read("request_store", REQUESTS), store.read("facility_map", FACILITY_MAP),
                                 store.read("template_files", TEMPLATE_FILES),
                                 store.read("step_failures", STEP_FAILURES), ctx)
-        store.commit(f"fulfil-{day}", replaces={"request_store": batch.new_store}, appends={
+        commit_request_version(store, f"fulfil-{day}", batch.apply_to, batch.attempts.select("req_id"), appends={
             "outcomes": batch.outcomes, "index_lines": batch.index_lines,
             "index_text": batch.index_lines.select("line"), "manifest": batch.manifest,
             "reports": batch.reports, "report_records": export.report_records(batch.reports),

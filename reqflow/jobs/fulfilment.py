@@ -10,6 +10,7 @@ from reqflow.context import DEFAULT_CONTEXT as CTX
 from reqflow.jobs.common import load, seeded_store
 from reqflow.operators import export, queue
 from reqflow.plans.fulfil import fulfil_requests as fulfil_plan
+from reqflow.plans.versions import commit_request_version
 from reqflow.schemas import REQUEST_COLUMNS, REQUESTS
 
 _FULFIL_TABLES = ("request_store", "facility_map", "template_files", "step_failures")
@@ -83,11 +84,12 @@ SELECT * REPLACE (CAST(1 AS SMALLINT) AS lock_flag) FROM request_store WHERE sta
 
 def claim_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Claim every claimable request; writes the store with the locks set and returns the claimed rows."""
-    requests = load(spark, folder, "request_store")[0]
     store = seeded_store(spark, "claim", folder, "request_store")
-    claimed, new_store = queue.claim_requests(requests)
-    claimed = claimed.checkpoint(eager=True)
-    store.commit("claim", replaces={"request_store": new_store, "claimed": claimed})
+    requests = store.read("request_store", REQUESTS)
+    mark = queue.claim_mark(requests)
+    claimed = requests.where(mark).withColumn("lock_flag", F.lit(1).cast("smallint")).checkpoint(eager=True)
+    commit_request_version(store, "claim", lambda old: queue.lock_claimed(old, mark), claimed.select("req_id"),
+                           appends={"claimed": claimed})
     return store.read("claimed", REQUESTS).select(*REQUEST_COLUMNS)
 
 
@@ -202,8 +204,10 @@ def outcome_reports(spark: SparkSession, folder: str) -> DataFrame:
 def fulfil_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Claim and fulfil every pending request; writes all outputs and the new store version."""
     store = seeded_store(spark, "fulfil", folder, "request_store")
-    batch = fulfil_plan(*_inputs(spark, folder), CTX)
-    store.commit("fulfil-" + CTX.run_date.isoformat(), replaces={"request_store": batch.new_store}, appends={
+    _, fmap, templates, failures = _inputs(spark, folder)
+    batch = fulfil_plan(store.read("request_store", REQUESTS), fmap, templates, failures, CTX)
+    commit_request_version(store, "fulfil-" + CTX.run_date.isoformat(), batch.apply_to,
+                           batch.attempts.select("req_id"), appends={
         "outcomes": batch.outcomes, "index_lines": batch.index_lines,
         "index_text": batch.index_lines.select("line"), "manifest": batch.manifest, "reports": batch.reports,
         "report_records": export.report_records(batch.reports), "unmapped": batch.unmapped,
@@ -228,24 +232,25 @@ APPLY_CODE_UPDATES_SQL = _code_update_sql(
     ("stage", "status"), "r.* REPLACE ({replaced})")
 
 
-def _merged(spark: SparkSession, folder: str, name: str, merge) -> DataFrame:
-    requests, updates = load(spark, folder, "request_store", "code_updates")
+def _merged(spark: SparkSession, folder: str, name: str, merge, fields: tuple[str, ...]) -> DataFrame:
+    updates = load(spark, folder, "code_updates")[0]
     store = seeded_store(spark, name, folder, "request_store")
-    store.commit(name, replaces={"request_store": merge(requests, updates)})
+    sent = updates.where(F.col("field").isin(list(fields)) & F.col("new_value").isNotNull()).select("req_id")
+    commit_request_version(store, name, lambda old: merge(old, updates), sent)
     return store.read("request_store", REQUESTS).select(*REQUEST_COLUMNS)
 
 
 def set_stage(spark: SparkSession, folder: str) -> DataFrame:
     """Stage codes after one batch of update calls; writes the new store version."""
-    return _merged(spark, folder, "set-stage", queue.set_stage).select("req_id", "stage_code")
+    return _merged(spark, folder, "set-stage", queue.set_stage, ("stage",)).select("req_id", "stage_code")
 
 
 def set_status(spark: SparkSession, folder: str) -> DataFrame:
     """Status codes after one batch of update calls; writes the new store version."""
-    return _merged(spark, folder, "set-status", queue.set_status).select("req_id", "status_code")
+    return _merged(spark, folder, "set-status", queue.set_status, ("status",)).select("req_id", "status_code")
 
 
 def apply_code_updates(spark: SparkSession, folder: str) -> DataFrame:
     """The request store after merging stage and status calls; writes the new store version."""
-    return _merged(spark, folder, "code-updates", queue.apply_code_updates)
+    return _merged(spark, folder, "code-updates", queue.apply_code_updates, ("stage", "status"))
 

@@ -60,11 +60,16 @@ def claim_requests(requests: DataFrame, n: int | None = None) -> tuple[DataFrame
     Returns ``(claimed, new_store)``: the claimed rows with lock 1, and the
     whole store in which exactly those rows changed, only in ``lock_flag``.
     """
-    mark = F.coalesce(claim_mark(requests, n), F.lit(False))
-    store = requests.withColumn("_claimed", mark).withColumn(
-        "lock_flag", F.when(F.col("_claimed"), _short(M.LOCKED)).otherwise(F.col("lock_flag")))
-    claimed = store.where("_claimed").drop("_claimed")
-    return claimed, store.drop("_claimed")
+    mark = claim_mark(requests, n)
+    store = lock_claimed(requests, mark)
+    claimed = requests.where(mark).withColumn("lock_flag", _short(M.LOCKED))
+    return claimed, store
+
+
+def lock_claimed(rows: DataFrame, mark: Column) -> DataFrame:
+    """``rows`` with the lock set where the claim ``mark`` holds; nothing else changes."""
+    hit = F.coalesce(mark, F.lit(False))
+    return rows.withColumn("lock_flag", F.when(hit, _short(M.LOCKED)).otherwise(F.col("lock_flag")))
 
 
 def usable_map(facility_map: DataFrame) -> DataFrame:
