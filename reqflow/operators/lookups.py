@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from reqflow.functions import code_key
 from reqflow.operators.shred import explode_exception_types
-from reqflow.schemas import WORKLIST_COLUMNS
 from reqflow.session import bounded_broadcast
 
 PENDING_COLUMNS = ["worklist_id", "req_date", "request_type", "request_no", "facility_code", "mrn",
@@ -119,7 +118,7 @@ def checkout_payloads(pending: DataFrame, performer_code: str) -> DataFrame:
 
 
 __all__ = [
-    "WORKLIST_COLUMNS", "checkout_payloads", "distinct_request_types", "exception_keys", "finished",
+    "checkout_payloads", "distinct_request_types", "exception_keys", "finished",
     "flagged_worklist", "join_exception_facilities", "match_exceptions", "pending_worklist", "status_feed",
     "unmatched_worklist",
 ]

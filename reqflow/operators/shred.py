@@ -24,7 +24,6 @@ from reqflow.functions import (
     money,
     parse_document,
     short_int,
-    split_codes,
     valid_iso_date,
 )
 
@@ -385,5 +384,5 @@ def explode_exception_types(exceptions: DataFrame) -> DataFrame:
 __all__ = [
     "account_documents", "adjustment_rows", "charge_rows", "explode_exception_types", "explode_rows",
     "header_columns", "parsed_documents", "payment_rows", "shred_account", "shred_addresses",
-    "shred_json", "shred_worklist", "split_codes", "summary_rows", "worklist_documents", "worklist_tasks",
+    "shred_json", "shred_worklist", "summary_rows", "worklist_documents", "worklist_tasks",
 ]
