@@ -149,6 +149,38 @@ def multi_row_documents(spark: SparkSession, folder: str) -> DataFrame:
     n = F.size(elements(json_fragment(F.col("v"), "$.Patient.address")))
     return docs.select("doc_id", n.cast("long").alias("header_rows")).where(F.col("header_rows") > 1)
 
+
+def _bad_summary(s: str) -> str:
+    """A summary element with an amount that is neither blank nor a valid decimal(10,2)."""
+    own = " OR ".join(bad_amount(scalar(s, p)) for p in ("$.charged.value", "$.paid.value",
+                                                          "$.contractualAdjustment.value"))
+    parts = " OR ".join(any_element(f"json_extract({s}, '$.{part}')", lambda x: bad_amount(scalar(x, "$.paid.value")))
+                        for part in ("patientSummary", "payerSummary"))
+    return f"{own} OR {parts}"
+
+
+def _bad_charge(e: str) -> str:
+    units = scalar(e, "$.service.supplement.value")
+    return (f"{bad_date(scalar(e, '$.date'))} OR {bad_amount(scalar(e, '$.amount.value'))} "
+            f"OR ({nonblank(units)} AND {short_int(units)} IS NULL)")
+
+
+def _bad_payment(e: str) -> str:
+    return f"{bad_date(scalar(e, '$.date'))} OR {bad_amount(scalar(e, '$.paymentPlan.amount.value'))}"
+
+
+def _bad_adjustment(e: str) -> str:
+    return f"{bad_date(scalar(e, '$.date'))} OR {bad_amount(scalar(e, '$.amount.value'))}"
+
+
+# The first address element: the array's first item, or the object itself.
+_FIRST_ADDRESS = "(CASE WHEN json_type(a) = 'ARRAY' THEN json_extract(a, '$[0]') WHEN json_type(a) = 'OBJECT' THEN a END)"
+
+_any_bad_summary = any_element("json_extract(j, '$.Account.summary')", _bad_summary)
+_any_bad_charge = any_element("json_extract(j, '$.Account.charge')", _bad_charge)
+_any_bad_payment = any_element("json_extract(j, '$.Account.payment')", _bad_payment)
+_any_bad_adjustment = any_element("json_extract(j, '$.Account.adjustment')", _bad_adjustment)
+
 # Per account document: the header of its first address, the header reject
 # test, the gate of the address and name rules and the ledger checks.
 _STAGED_SQL = f"""
@@ -156,7 +188,7 @@ WITH {ACCOUNT_DOCUMENTS},
 a AS (SELECT doc_id, j, json_extract(j, '$.Patient.address') AS a FROM d),
 h AS (SELECT doc_id, j, {count_elements('a')} AS n_addr,
         {scalar('j', '$.Patient.dateOfBirth')} AS dob_text,
-        {header_columns('j', "(CASE WHEN json_type(a) = 'ARRAY' THEN json_extract(a, '$[0]') WHEN json_type(a) = 'OBJECT' THEN a END)")}
+        {header_columns('j', _FIRST_ADDRESS)}
       FROM a),
 g AS (SELECT *,
         n_addr > 1 OR coalesce(length(request_type) > 5, false) OR coalesce(length(patient_name) > 100, false)
@@ -167,10 +199,10 @@ k AS (SELECT *, NOT header_reject AND address_line1 IS NOT NULL AND address_city
         {count_elements("json_extract(j, '$.Account.payment')")} AS n_payments,
         {count_elements("json_extract(j, '$.Account.adjustment')")} AS n_adjustments FROM g),
 c AS (SELECT *,
-        gated AND {any_element("json_extract(j, '$.Account.summary')", lambda s: f"{bad_amount(scalar(s, '$.charged.value'))} OR {bad_amount(scalar(s, '$.paid.value'))} OR {bad_amount(scalar(s, '$.contractualAdjustment.value'))} OR " + any_element(f"json_extract({s}, '$.patientSummary')", lambda p: bad_amount(scalar(p, '$.paid.value'))) + " OR " + any_element(f"json_extract({s}, '$.payerSummary')", lambda q: bad_amount(scalar(q, '$.paid.value'))))} AS bad_summary,
-        gated AND {any_element("json_extract(j, '$.Account.charge')", lambda e: f"{bad_date(scalar(e, '$.date'))} OR {bad_amount(scalar(e, '$.amount.value'))} OR ({nonblank(scalar(e, '$.service.supplement.value'))} AND {short_int(scalar(e, '$.service.supplement.value'))} IS NULL)")} AS bad_charge,
-        gated AND {any_element("json_extract(j, '$.Account.payment')", lambda e: f"{bad_date(scalar(e, '$.date'))} OR {bad_amount(scalar(e, '$.paymentPlan.amount.value'))}")} AS bad_payment,
-        gated AND {any_element("json_extract(j, '$.Account.adjustment')", lambda e: f"{bad_date(scalar(e, '$.date'))} OR {bad_amount(scalar(e, '$.amount.value'))}")} AS bad_adjustment
+        gated AND {_any_bad_summary} AS bad_summary,
+        gated AND {_any_bad_charge} AS bad_charge,
+        gated AND {_any_bad_payment} AS bad_payment,
+        gated AND {_any_bad_adjustment} AS bad_adjustment
       FROM k),
 b AS (SELECT *, bad_summary OR bad_charge OR bad_payment OR bad_adjustment AS ledger_reject FROM c)
 """
