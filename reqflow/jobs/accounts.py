@@ -23,7 +23,7 @@ from reqflow.schemas import REJECTS, REQUEST_COLUMNS, REQUESTS
 from reqflow.sources.tables import read_table
 
 
-def account_documents(spark: SparkSession, folder: str) -> DataFrame:
+def _parsed_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct account documents whose body is valid JSON, parsed (``doc_id``, ``v``)."""
     docs = ingest.unique_documents(ingest.answered(read_table(spark, folder, "account_docs")).select("doc_id", "body"))
     return shred.parsed_documents(docs).where(F.col("v").isNotNull()).drop("body")
@@ -43,7 +43,7 @@ FROM x
 
 def shred_json(spark: SparkSession, folder: str) -> DataFrame:
     """Patient addresses of every account document, one row per element, kept outer."""
-    rows = shred.shred_addresses(account_documents(spark, folder))
+    rows = shred.shred_addresses(_parsed_accounts(spark, folder))
     return rows.select("doc_id", F.col("pos").cast("int").alias("pos"), "line1", "line2", "city", "state",
                        "postal_code")
 
@@ -61,7 +61,7 @@ FROM x
 
 def shred_account(spark: SparkSession, folder: str) -> DataFrame:
     """Request header rows of every account document."""
-    return shred.shred_account(account_documents(spark, folder))
+    return shred.shred_account(_parsed_accounts(spark, folder))
 
 
 SHRED_SUMMARY_SQL = f"""
@@ -88,7 +88,7 @@ def _exploded(df: DataFrame, column, fields: list[str]) -> DataFrame:
 
 def shred_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The five account totals of each document's summary, as read."""
-    return _exploded(account_documents(spark, folder), shred.summary_rows(F.col("v")), shred.SUMMARY_FIELDS)
+    return _exploded(_parsed_accounts(spark, folder), shred.summary_rows(F.col("v")), shred.SUMMARY_FIELDS)
 
 
 SHRED_CHARGES_SQL = ledger_sql("$.Account.charge", [
@@ -103,7 +103,7 @@ SHRED_CHARGES_SQL = ledger_sql("$.Account.charge", [
 
 def shred_charges(spark: SparkSession, folder: str) -> DataFrame:
     """One row per charge line of each account document."""
-    return _exploded(account_documents(spark, folder), shred.charge_rows(F.col("v")), shred.CHARGE_FIELDS)
+    return _exploded(_parsed_accounts(spark, folder), shred.charge_rows(F.col("v")), shred.CHARGE_FIELDS)
 
 
 SHRED_PAYMENTS_SQL = ledger_sql("$.Account.payment", [
@@ -118,7 +118,7 @@ SHRED_PAYMENTS_SQL = ledger_sql("$.Account.payment", [
 
 def shred_payments(spark: SparkSession, folder: str) -> DataFrame:
     """One row per payment line of each account document."""
-    return _exploded(account_documents(spark, folder), shred.payment_rows(F.col("v")), shred.PAYMENT_FIELDS)
+    return _exploded(_parsed_accounts(spark, folder), shred.payment_rows(F.col("v")), shred.PAYMENT_FIELDS)
 
 
 SHRED_ADJUSTMENTS_SQL = ledger_sql("$.Account.adjustment", [
@@ -131,7 +131,7 @@ SHRED_ADJUSTMENTS_SQL = ledger_sql("$.Account.adjustment", [
 
 def shred_adjustments(spark: SparkSession, folder: str) -> DataFrame:
     """One row per adjustment line of each account document."""
-    return _exploded(account_documents(spark, folder), shred.adjustment_rows(F.col("v")),
+    return _exploded(_parsed_accounts(spark, folder), shred.adjustment_rows(F.col("v")),
                      shred.ADJUSTMENT_FIELDS)
 
 
@@ -145,7 +145,7 @@ WHERE json_type(a) = 'ARRAY' AND json_array_length(a) > 1
 
 def multi_row_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Account documents that would give more than one request header."""
-    docs = account_documents(spark, folder)
+    docs = _parsed_accounts(spark, folder)
     n = F.size(elements(json_fragment(F.col("v"), "$.Patient.address")))
     return docs.select("doc_id", n.cast("long").alias("header_rows")).where(F.col("header_rows") > 1)
 
@@ -277,7 +277,7 @@ SELECT * FROM ({WORKLIST_REJECTS_SQL}) UNION ALL SELECT * FROM account_rejects
 
 def gate_details(spark: SparkSession, folder: str) -> DataFrame:
     """Documents whose request survives the address and name rules, with their ledger sizes."""
-    staged = shred.account_documents(account_documents(spark, folder))
+    staged = shred.account_documents(_parsed_accounts(spark, folder))
     return staged.where("gated").select(
         "doc_id", F.col("n_charges").alias("charges"), F.col("n_payments").alias("payments"),
         F.col("n_adjustments").alias("adjustments"))
