@@ -106,3 +106,28 @@ def test_stream_equals_batch_and_survives_restart(spark, sf001, scratch):
     # A fresh checkpoint over the same store re-reads every file, but no document is ingested twice.
     stream_ingest_worklist(spark, landing, store, f"{scratch}/checkpoint2", CTX, max_files_per_trigger=50)
     assert store.read("task_store", WORKLIST).count() == batch.count()
+
+
+def test_stream_fulfil_restart_equals_batch(spark, sf001, scratch):
+    from reqflow.streaming.fulfil import stream_fulfil
+
+    requests, fmap, templates, failures = [read_table(spark, sf001, n) for n in (
+        "request_store", "facility_map", "template_files", "step_failures")]
+    landing = f"{scratch}/requests"
+    first = requests.where(F.col("req_id") % 2 == 0)
+    second = requests.where(F.col("req_id") % 2 == 1)
+    first.repartition(3).write.parquet(f"{landing}/wave1")
+    store = Store(spark, f"{scratch}/store")
+    checkpoint = f"{scratch}/checkpoint"
+    stream_fulfil(spark, f"{landing}/wave1", store, checkpoint, fmap, templates, failures, CTX)
+    second.repartition(3).write.parquet(f"{landing}/wave2")
+    # A restarted stream over both waves, then a rerun with nothing new.
+    stream_fulfil(spark, f"{landing}/wave*", store, f"{scratch}/checkpoint2", fmap, templates, failures, CTX)
+    stream_fulfil(spark, f"{landing}/wave*", store, f"{scratch}/checkpoint2", fmap, templates, failures, CTX)
+    batch = fulfil_requests(requests, fmap, templates, failures, CTX)
+    streamed = store.read("outcomes")
+    assert streamed.exceptAll(batch.outcomes).count() == 0 and batch.outcomes.exceptAll(streamed).count() == 0
+    lines = store.read("index_lines").select("req_id")
+    assert lines.count() == lines.distinct().count() == batch.index_lines.count()
+    stored = store.read("request_store")
+    assert stored.count() == stored.select("req_id").distinct().count() == requests.count()
