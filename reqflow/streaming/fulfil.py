@@ -9,7 +9,7 @@ from reqflow.operators import export
 from reqflow.plans.fulfil import fulfil_requests
 from reqflow.schemas import REQUESTS
 from reqflow.sources.store import Store
-from reqflow.streaming.ingest import unseen
+from reqflow.streaming.ingest import batch_key, unseen
 
 
 def stream_fulfil(spark: SparkSession, landing: str, store: Store, checkpoint: str, facility_map: DataFrame,
@@ -26,7 +26,7 @@ def stream_fulfil(spark: SparkSession, landing: str, store: Store, checkpoint: s
             .parquet(landing))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        key = f"{name}-{batch_id}"
+        key = batch_key(name, checkpoint, batch_id)
         if store.has_batch(key):
             return
         arrived = unseen(batch, store, "request_store", "req_id")

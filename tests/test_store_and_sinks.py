@@ -131,3 +131,28 @@ def test_stream_fulfil_restart_equals_batch(spark, sf001, scratch):
     assert lines.count() == lines.distinct().count() == batch.index_lines.count()
     stored = store.read("request_store")
     assert stored.count() == stored.select("req_id").distinct().count() == requests.count()
+
+
+def test_stream_accounts_redelivery_and_restart(spark, sf001, scratch):
+    from reqflow.plans.ingest import ingest_accounts
+    from reqflow.schemas import REQUEST_COLUMNS, REQUESTS
+    from reqflow.streaming.ingest import stream_ingest_accounts
+
+    docs = read_table(spark, sf001, "account_docs")
+    landing = f"{scratch}/responses"
+    early = docs.where(F.col("received_at") < "2026-11-25")
+    docs.where(F.col("received_at") >= "2026-11-25").unionByName(early.limit(40)).repartition(2) \
+        .write.parquet(f"{landing}/wave2")
+    early.repartition(2).write.parquet(f"{landing}/wave1")
+    store = Store(spark, f"{scratch}/store")
+    stream_ingest_accounts(spark, f"{landing}/wave1", store, f"{scratch}/ck1", CTX)
+    # Wave 2 repeats 40 early messages; a new checkpoint over both waves re-reads wave 1 as well.
+    stream_ingest_accounts(spark, f"{landing}/wave*", store, f"{scratch}/ck2", CTX)
+    cols = [c for c in REQUEST_COLUMNS if c != "req_id"]
+    streamed = store.read("request_store", REQUESTS)
+    batch = ingest_accounts(docs, CTX).requests
+    assert streamed.select(*cols).exceptAll(batch.select(*cols)).count() == 0
+    assert batch.select(*cols).exceptAll(streamed.select(*cols)).count() == 0
+    assert streamed.select("req_id").distinct().count() == streamed.count()
+    charges = store.read("charges")
+    assert charges.join(streamed, "req_id", "left_anti").count() == 0
