@@ -8,12 +8,12 @@ from reqflow.context import DEFAULT_CONTEXT, RunContext
 from reqflow.jobs.common import seeded_store
 from reqflow.operators import export, lookups
 from reqflow.plans.fulfil import fulfil_requests
-from reqflow.plans.ingest import ingest_accounts, ingest_worklist
+from reqflow.plans.ingest import answered, ingest_accounts, ingest_worklist
 from reqflow.plans.versions import commit_request_version, with_bucket
 from reqflow.schemas import FACILITY_MAP, REQUESTS, STEP_FAILURES, TEMPLATE_FILES, WORKLIST
 from reqflow.sources.store import Store
 from reqflow.sources.tables import read_table
-from reqflow.streaming.ingest import next_free_id
+from reqflow.streaming.ingest import next_free_id, unseen
 
 STORE_TABLES = ("task_store", "request_store", "facility_map", "template_files", "step_failures")
 
@@ -22,18 +22,19 @@ def run_day(store: Store, worklist_docs: DataFrame, account_docs: DataFrame, ctx
     """Run the day's four steps against ``store``; each step commits its own batch.
 
     A step whose batch is already committed is skipped, so rerunning a day
-    after a stop resumes where it stopped.  Returns the status feed.
+    after a stop resumes where it stopped; documents ingested on an earlier
+    day are not ingested again.  Returns the status feed.
     """
     day = ctx.run_date.isoformat()
     if not store.has_batch(f"worklist-{day}"):
         first = next_free_id(store, "next_worklist_id", "task_store", WORKLIST, "worklist_id")
-        wl = ingest_worklist(worklist_docs, ctx, first)
+        wl = ingest_worklist(unseen(worklist_docs, store, "worklist_doc_ids", "doc_id"), ctx, first)
         store.commit(f"worklist-{day}", appends={
             "task_store": wl.tasks, "rejects": wl.rejects, "worklist_doc_ids": wl.doc_ids},
             meta={"next_worklist_id": first + wl.tasks.count()})
     if not store.has_batch(f"accounts-{day}"):
         first = next_free_id(store, "next_req_id", "request_store", REQUESTS, "req_id")
-        acc = ingest_accounts(account_docs, ctx, first)
+        acc = ingest_accounts(unseen(answered(account_docs), store, "account_doc_ids", "doc_id"), ctx, first)
         store.commit(f"accounts-{day}", appends={
             "summary": acc.summary, "charges": acc.charges,
             "payments": acc.payments, "adjustments": acc.adjustments, "rejects": acc.rejects,

@@ -156,3 +156,24 @@ def test_stream_accounts_redelivery_and_restart(spark, sf001, scratch):
     assert streamed.select("req_id").distinct().count() == streamed.count()
     charges = store.read("charges")
     assert charges.join(streamed, "req_id", "left_anti").count() == 0
+
+
+def test_daily_cycle_resumes_and_never_reingests(spark, sf001, scratch):
+    import datetime as dt
+
+    from reqflow.jobs.cycle import STORE_TABLES, run_day
+    from reqflow.plans.versions import with_bucket
+    from reqflow.schemas import REQUESTS
+
+    store = Store(spark, f"{scratch}/store")
+    store.commit("seed", replaces={n: f"{sf001}/{n}.parquet" for n in STORE_TABLES if n != "request_store"},
+                 bucketed={"request_store": ("rewrite", with_bucket(read_table(spark, sf001, "request_store")))})
+    worklists, accounts = read_table(spark, sf001, "worklist_docs"), read_table(spark, sf001, "account_docs")
+    first = run_day(store, worklists, accounts, CTX).count()
+    tasks, requests = store.read("task_store", WORKLIST).count(), store.read("request_store", REQUESTS).count()
+    # The same day again resumes (nothing to do); the next day finds every document already loaded.
+    assert run_day(store, worklists, accounts, CTX).count() == first
+    later = RunContext(run_date=CTX.run_date + dt.timedelta(days=1))
+    run_day(store, worklists, accounts, later)
+    assert store.read("task_store", WORKLIST).count() == tasks
+    assert store.read("request_store", REQUESTS).count() == requests
