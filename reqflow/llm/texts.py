@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reqflow.session import work_folder
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
@@ -38,7 +38,8 @@ def map_text(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch], sche
     """Apply ``fn`` to Arrow slices of ``df`` that hold about ``slice_bytes`` of text, or one longer text.
 
     The bound keeps the memory of a Python worker independent of how many
-    rows a batch has and how long their texts are.
+    rows a batch has and how long their texts are.  Idle workers give back
+    what Arrow still holds.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,6 +53,7 @@ def map_text(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch], sche
                 held += size
             if start < len(sizes):
                 yield fn(batch.slice(start))
+            pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 
