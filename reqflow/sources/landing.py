@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -11,10 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _filesystem(folder: str):
+def open_file_system(folder: str):
+    """The file system of ``folder`` for Python workers, and the path in it; takes Spark's ``s3a://`` paths too."""
     from pyarrow import fs as pafs
 
-    return pafs.FileSystem.from_uri(folder)
+    return pafs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", folder))
 
 
 def land_files(df: DataFrame, folder: str, name_col: str, body_col: str, mtime_col: str | None = None,
@@ -23,8 +25,8 @@ def land_files(df: DataFrame, folder: str, name_col: str, body_col: str, mtime_c
 
     The executors write the files, a partition at a time; nothing passes
     through the driver.  Each file is written under a private temporary name
-    and moved into place, so a reader never sees half a file; a name that
-    already exists is left as it is.  On a local file system ``mtime_col`` (a timestamp)
+    and moved into place, so a reader never sees half a file; a file that
+    already has the name is replaced.  On a local file system ``mtime_col`` (a timestamp)
     becomes the file's modification time, which is the order in which a
     file stream picks files up.  Returns one row per written file: ``name``
     and ``bytes``.
@@ -35,9 +37,7 @@ def land_files(df: DataFrame, folder: str, name_col: str, body_col: str, mtime_c
         cols.append(F.unix_micros(F.col(mtime_col).cast("timestamp")).alias("mtime_us"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs as pafs
-
-        fs, base = _filesystem(root)
+        fs, base = open_file_system(root)
         local = root.startswith("file:") or root.startswith("/")
         for pdf in batches:
             sizes = []
@@ -45,8 +45,6 @@ def land_files(df: DataFrame, folder: str, name_col: str, body_col: str, mtime_c
                 path = f"{base}/{name}"
                 data = ("" if body is None else body).encode(encoding)
                 sizes.append(len(data))
-                if fs.get_file_info(path).type != pafs.FileType.NotFound:
-                    continue  # landed by an earlier attempt of this task; never overwritten
                 fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
                 part = f"{path}.{uuid.uuid4().hex}.part"
                 with fs.open_output_stream(part) as out:

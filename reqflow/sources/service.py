@@ -28,7 +28,7 @@ def fetch_accounts(payloads: DataFrame, fetch: AccountFetch, skip_empty: bool =
     """Call ``fetch`` with each payload body; one row per call with its response or failure.
 
     ``payloads`` has worklist_id, facility_code and body.  Empty responses
-    (a blank body and no error) are skipped when ``skip_empty`` is true.
+    (a blank or missing body and no error) are skipped when ``skip_empty`` is true.
     """
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -48,7 +48,7 @@ def fetch_accounts(payloads: DataFrame, fetch: AccountFetch, skip_empty: bool =
 
     out = payloads.select("worklist_id", "facility_code", "body").mapInPandas(call, FETCH_SCHEMA)
     if skip_empty:
-        empty = F.col("error").isNull() & F.col("body").isNotNull() & (F.rtrim(F.col("body")) == "")
+        empty = F.col("error").isNull() & (F.rtrim(F.coalesce("body", F.lit(""))) == "")
         out = out.where(~empty)
     return out
 
