@@ -23,11 +23,13 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reqflow.llm.texts import map_text, staged, text_bytes
 from reqflow.session import work_folder
+from reqflow.sources.landing import open_file_system
 
 MIN_CHARS = 20
 MIN_DOCUMENTS = 3
@@ -101,12 +103,15 @@ def _build_shard(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 @lru_cache(maxsize=8)
-def _load_shard(folder: str, shard: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+def _load_shard(folder: str, shard: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray] | None:
+    """The arrays of a shard, or nothing if no key fell into it."""
     import pyarrow.dataset as ds
-    from pyarrow import fs as pafs
 
-    files, base = pafs.FileSystem.from_uri(folder)
-    table = ds.dataset(f"{base}/shard={shard}", filesystem=files, format="parquet").to_table()
+    files, base = open_file_system(folder)
+    path = f"{base}/shard={shard}"
+    if files.get_file_info(path).type == FileType.NotFound:
+        return None
+    table = ds.dataset(path, filesystem=files, format="parquet").to_table()
     row = {name: table[name][0].as_py() for name in table.column_names}
     sizes = np.frombuffer(row["sizes"], np.int64)
     slots = np.unpackbits(np.frombuffer(row["slots"], np.uint8), count=int(sizes.sum())).astype(bool)
@@ -162,8 +167,8 @@ class LineIndex:
         starts = np.searchsorted(shard_of[order], np.arange(self.shards + 1))
         for shard in range(self.shards):
             lines = order[starts[shard]:starts[shard + 1]]
-            if len(lines):
-                levels, fingerprints, documents, largest = _load_shard(self.folder, shard)
+            if len(lines) and (arrays := _load_shard(self.folder, shard)):
+                levels, fingerprints, documents, largest = arrays
                 at = positions(levels, keys[lines])
                 known = (at >= 0) & (fingerprints[at] == keys[lines]) & (documents[at] >= MIN_DOCUMENTS)
                 dropped[lines] = known & (largest[at] != doc_ids[lines])

@@ -99,7 +99,8 @@ def _normal_equations(rows: DataFrame, model: QualityModel) -> np.ndarray:
         for frame in frames:
             for i, sums in zip(frame["i"], frame["sums"]):
                 total[i] = total.get(i, 0) + np.asarray(sums)
-        yield pd.DataFrame({"i": list(total), "sums": list(total.values())})
+        if total:
+            yield pd.DataFrame({"i": list(total), "sums": list(total.values())})
 
     schema = "i int, sums array<double>"
     sums = rows.mapInPandas(sum_partition, schema).repartition(_SUM_TASKS, "i").mapInPandas(add_up, schema).collect()
