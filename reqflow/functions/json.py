@@ -13,8 +13,15 @@ from pyspark.sql import functions as F
 
 
 def parse_document(body: Column) -> Column:
-    """Parse JSON text into a VARIANT; null when the text is not valid JSON."""
-    return F.try_parse_json(body)
+    """Parse JSON text into a VARIANT; null when the text is not one valid JSON value.
+
+    The parser stops after the first value, so the text is read as the first
+    element of an array with a known end: anything left over shows up as a
+    further element or makes the array malformed.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("["), body, F.lit('\n,"end-of-document"]')))
+    parts = F.try_variant_get(whole, "$", "array<variant>")
+    return F.when(F.size(parts) == 2, parts[0])
 
 
 def json_fragment(v: Column, path: str) -> Column:

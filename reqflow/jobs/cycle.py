@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reqflow.context import DEFAULT_CONTEXT, RunContext
 from reqflow.jobs.common import seeded_store
-from reqflow.operators import export, lookups
-from reqflow.plans.fulfil import fulfil_requests
+from reqflow.operators import lookups
 from reqflow.plans.ingest import answered, ingest_accounts, ingest_worklist
-from reqflow.plans.versions import commit_request_version, with_bucket
+from reqflow.plans.versions import fulfil_pending, with_bucket
 from reqflow.schemas import FACILITY_MAP, REQUESTS, STEP_FAILURES, TEMPLATE_FILES, WORKLIST
 from reqflow.sources.store import Store
 from reqflow.sources.tables import read_table
@@ -19,37 +20,31 @@ STORE_TABLES = ("task_store", "request_store", "facility_map", "template_files",
 
 
 def run_day(store: Store, worklist_docs: DataFrame, account_docs: DataFrame, ctx: RunContext) -> DataFrame:
-    """Run the day's four steps against ``store``; each step commits its own batch.
+    """Run the four steps of a delivery against ``store``; each step commits its own batch.
 
-    A step whose batch is already committed is skipped, so rerunning a day
-    after a stop resumes where it stopped; documents ingested on an earlier
-    day are not ingested again.  Returns the status feed.
+    Documents that the store has are not ingested again and finished requests
+    are not claimed again.  So a day may have several deliveries, and a run
+    that was stopped resumes where it stopped.  Returns the status feed.
     """
-    day = ctx.run_date.isoformat()
-    if not store.has_batch(f"worklist-{day}"):
+    run = f"{ctx.run_date.isoformat()}-{uuid.uuid4().hex[:8]}"
+    new_worklists = unseen(worklist_docs, store, "worklist_doc_ids", "doc_id")
+    if not new_worklists.isEmpty():
         first = next_free_id(store, "next_worklist_id", "task_store", WORKLIST, "worklist_id")
-        wl = ingest_worklist(unseen(worklist_docs, store, "worklist_doc_ids", "doc_id"), ctx, first)
-        store.commit(f"worklist-{day}", appends={
+        wl = ingest_worklist(new_worklists, ctx, first)
+        store.commit(f"worklist-{run}", appends={
             "task_store": wl.tasks, "rejects": wl.rejects, "worklist_doc_ids": wl.doc_ids},
             meta={"next_worklist_id": first + wl.tasks.count()})
-    if not store.has_batch(f"accounts-{day}"):
+    new_accounts = unseen(answered(account_docs), store, "account_doc_ids", "doc_id")
+    if not new_accounts.isEmpty():
         first = next_free_id(store, "next_req_id", "request_store", REQUESTS, "req_id")
-        acc = ingest_accounts(unseen(answered(account_docs), store, "account_doc_ids", "doc_id"), ctx, first)
-        store.commit(f"accounts-{day}", appends={
+        acc = ingest_accounts(new_accounts, ctx, first)
+        store.commit(f"accounts-{run}", appends={
             "summary": acc.summary, "charges": acc.charges,
             "payments": acc.payments, "adjustments": acc.adjustments, "rejects": acc.rejects,
             "account_doc_ids": acc.doc_ids}, bucketed={"request_store": ("append", with_bucket(acc.requests))},
             meta={"next_req_id": first + acc.requests.count()})
-    if not store.has_batch(f"fulfil-{day}"):
-        batch = fulfil_requests(store.read("request_store", REQUESTS), store.read("facility_map", FACILITY_MAP),
-                                store.read("template_files", TEMPLATE_FILES),
-                                store.read("step_failures", STEP_FAILURES), ctx)
-        commit_request_version(store, f"fulfil-{day}", batch.apply_to, batch.attempts.select("req_id"), appends={
-            "outcomes": batch.outcomes, "index_lines": batch.index_lines,
-            "index_text": batch.index_lines.select("line"), "manifest": batch.manifest,
-            "reports": batch.reports, "report_records": export.report_records(batch.reports),
-            "unmapped": batch.unmapped,
-        }, formats={"index_text": "text", "report_records": "json"})
+    fulfil_pending(store, f"fulfil-{run}", ctx, store.read("facility_map", FACILITY_MAP),
+                   store.read("template_files", TEMPLATE_FILES), store.read("step_failures", STEP_FAILURES))
     return lookups.status_feed(store.read("request_store", REQUESTS), store.read("task_store", WORKLIST))
 
 

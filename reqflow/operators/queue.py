@@ -18,10 +18,6 @@ from reqflow.operators.ids import materialize_sorted, number_sorted
 from reqflow.schemas import REQUEST_COLUMNS
 from reqflow.session import bounded_broadcast
 
-# Up to this many rows a bounded claim uses Spark's top-k (each task keeps
-# only its n smallest ids); above it, ranks come from a range-partitioned pass.
-TOP_K_MAX = 1_000_000
-
 CLAIMED_COLUMNS = [c for c in REQUEST_COLUMNS if c != "exception_msg"]
 OUTCOME_COLUMNS = ["req_id", "stage_code", "status_code", "lock_flag", "process_status", "status_description"]
 
@@ -43,12 +39,8 @@ def claim_mark(requests: DataFrame, n: int | None = None) -> Column:
     if n <= 0:
         return F.lit(False)
     ids = requests.where(ready).select("req_id")
-    if n <= TOP_K_MAX:
-        last = ids.orderBy("req_id").limit(n).agg(F.max("req_id")).first()[0]
-    else:
-        ranked = number_sorted(materialize_sorted(ids, ["req_id"]), "_rank", 0)
-        row = ranked.where(F.col("_rank") < n).agg(F.max("req_id")).first()
-        last = row[0]
+    ranked = number_sorted(materialize_sorted(ids, ["req_id"]), "_rank", 0)
+    last = ranked.where(F.col("_rank") < n).agg(F.max("req_id")).first()[0]
     if last is None:
         return F.lit(False)
     return ready & (F.col("req_id") <= F.lit(last))

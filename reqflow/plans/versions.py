@@ -14,8 +14,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reqflow.context import RunContext
+from reqflow.operators import export
+from reqflow.plans.fulfil import fulfil_requests
 from reqflow.schemas import REQUESTS
-from reqflow.sources.store import BUCKET, Store
+from reqflow.sources.store import BUCKET, Conflict, Store
 
 # Ids per bucket of the request store.
 REQUEST_BUCKET_IDS = 1_000_000
@@ -42,7 +45,8 @@ def commit_request_version(store: Store, batch: str, change, changed_ids: DataFr
     ``change`` maps the old rows of those buckets to their new rows.  Other
     tables of the same batch can be passed on in ``commit_args``.
     """
-    touched = buckets_of(changed_ids, size=size)
+    known = store.buckets("request_store")
+    touched = buckets_of(changed_ids.where(bucket_of(F.col("req_id"), size).isin(known)), size=size)
     old = store.read_buckets("request_store", touched, REQUESTS)
     new_rows = with_bucket(change(old).select(*REQUESTS.fieldNames()), size=size)
     meta = dict(commit_args.pop("meta", None) or {})
@@ -50,6 +54,25 @@ def commit_request_version(store: Store, batch: str, change, changed_ids: DataFr
     return store.commit(batch, bucketed={"request_store": ("replace", new_rows)}, meta=meta, **commit_args)
 
 
+def fulfil_pending(store: Store, batch: str, ctx: RunContext, facility_map: DataFrame, templates: DataFrame,
+                   step_failures: DataFrame) -> bool:
+    """Fulfil every claimable request of ``store`` in one commit; false if there is none.
+
+    If another writer adds requests to the same buckets meanwhile, the claim is made again.
+    """
+    while True:
+        done = fulfil_requests(store.read("request_store", REQUESTS), facility_map, templates, step_failures, ctx)
+        if done.attempts.isEmpty():
+            return False
+        try:
+            return commit_request_version(store, batch, done.apply_to, done.attempts.select("req_id"), appends={
+                "outcomes": done.outcomes, "index_lines": done.index_lines, "index_text": done.index_lines.select("line"),
+                "manifest": done.manifest, "reports": done.reports, "report_records": export.report_records(done.reports),
+                "unmapped": done.unmapped,
+            }, formats={"index_text": "text", "report_records": "json"})
+        except Conflict:
+            continue
+
 
 def compact_buckets(store: Store, name: str, batch: str, key: str = "req_id", size: int = REQUEST_BUCKET_IDS,
                     min_folders: int = 2) -> list[int]:

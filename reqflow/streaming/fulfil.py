@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reqflow.context import RunContext
-from reqflow.operators import export
-from reqflow.plans.fulfil import fulfil_requests
+from reqflow.plans.versions import fulfil_pending, with_bucket
 from reqflow.schemas import REQUESTS
 from reqflow.sources.store import Store
 from reqflow.streaming.ingest import batch_key, unseen
@@ -15,29 +16,23 @@ from reqflow.streaming.ingest import batch_key, unseen
 def stream_fulfil(spark: SparkSession, landing: str, store: Store, checkpoint: str, facility_map: DataFrame,
                   templates: DataFrame, step_failures: DataFrame, ctx: RunContext, name: str = "fulfil",
                   max_files_per_trigger: int = 1) -> None:
-    """Fulfil request rows landed as Parquet files in ``landing``, batch by batch, until none is left.
+    """Add request rows landed as Parquet files in ``landing`` to the store, and fulfil until no claimable request is left.
 
-    Each batch stores its requests with their new stage, status and lock,
-    together with the index lines, manifest, reports and unmapped claims, in
-    one commit.  A request already in the store is not taken again, so a
-    restart neither claims twice nor writes a second index line.
+    The store is the queue: requests that ingestion or an earlier run left
+    there are fulfilled too, from their saved stage.  A request that the store
+    has is not added again, so a restart neither claims twice nor writes a
+    second index line.
     """
     rows = (spark.readStream.schema(REQUESTS).option("maxFilesPerTrigger", str(max_files_per_trigger))
             .parquet(landing))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         key = batch_key(name, checkpoint, batch_id)
-        if store.has_batch(key):
-            return
         arrived = unseen(batch, store, "request_store", "req_id")
-        result = fulfil_requests(arrived, facility_map, templates, step_failures, ctx)
-        store.commit(key, appends={
-            "request_store": result.new_store, "outcomes": result.outcomes, "index_lines": result.index_lines,
-            "index_text": result.index_lines.select("line"), "manifest": result.manifest,
-            "reports": result.reports, "report_records": export.report_records(result.reports),
-            "unmapped": result.unmapped,
-        }, formats={"index_text": "text", "report_records": "json"})
+        store.commit(f"{key}-arrivals", bucketed={"request_store": ("append", with_bucket(arrived))})
+        fulfil_pending(store, key, ctx, facility_map, templates, step_failures)
 
     query = (rows.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    fulfil_pending(store, f"{name}-{uuid.uuid4().hex[:12]}", ctx, facility_map, templates, step_failures)

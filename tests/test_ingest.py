@@ -57,6 +57,14 @@ def test_worklist_shapes(spark):
     assert set(rejects) == {"d3", "d4"}
 
 
+def test_only_one_json_value_is_a_document(spark):
+    good = json.dumps(group(task("R1")))
+    bodies = [good, f" {good}\n", f"{good} xyz", good + "}", f"{good} {good}", f"{good},{good}", f'{good}, "end-of-document"', "", " "]
+    batch = ingest_worklist(worklist_df(spark, [(f"d{i}", b) for i, b in enumerate(bodies)]), CTX)
+    assert batch.tasks.count() == 2
+    assert {r.doc_id for r in batch.rejects.collect()} == {f"d{i}" for i in range(2, len(bodies))}
+
+
 def test_worklist_values_are_cut_and_typed(spark):
     docs = worklist_df(spark, [("d1", group([task(facility="F0021", mrn=1104)], "CHARITY"))])
     row = shred.shred_worklist(docs).first()

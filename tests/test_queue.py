@@ -91,8 +91,7 @@ def test_claim_lowest_n(spark):
     assert claimed_all.count() == 4
 
 
-def test_claim_lowest_n_ranked_path(spark, monkeypatch):
-    monkeypatch.setattr(queue, "TOP_K_MAX", 1)
+def test_claim_lowest_n_of_unordered_rows(spark):
     requests = spark.createDataFrame([req(i) for i in (8, 6, 4, 2)], REQUESTS)
     claimed, _ = queue.claim_requests(requests, n=3)
     assert sorted(r.req_id for r in claimed.collect()) == [2, 4, 6]

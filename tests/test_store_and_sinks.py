@@ -156,6 +156,36 @@ def test_stream_accounts_redelivery_and_restart(spark, sf001, scratch):
     assert streamed.select("req_id").distinct().count() == streamed.count()
     charges = store.read("charges")
     assert charges.join(streamed, "req_id", "left_anti").count() == 0
+    # The fulfilment stream drains what ingestion has stored, though no request file ever lands.
+    from reqflow.streaming.fulfil import stream_fulfil
+
+    lookups = [read_table(spark, sf001, n) for n in ("facility_map", "template_files", "step_failures")]
+    pending = "status_code = 1 and lock_flag = 0"
+    waiting = streamed.where(pending).count()
+    streamed.limit(0).write.parquet(f"{scratch}/none")
+    stream_fulfil(spark, f"{scratch}/none", store, f"{scratch}/ck3", *lookups, CTX)
+    assert waiting > 0 and store.read("outcomes").count() == waiting
+    assert store.read("request_store", REQUESTS).where(pending).count() == 0
+
+
+def test_writers_share_a_store(spark, scratch):
+    import pytest
+
+    from reqflow.sources.store import BUCKET, Conflict
+
+    one, other = Store(spark, f"{scratch}/store"), Store(spark, f"{scratch}/store")
+    rows = lambda bucket: spark.range(3).withColumn(BUCKET, F.lit(bucket))
+    one.commit("a", bucketed={"t": ("append", rows(1))})
+    stale = one.entries()
+    other.commit("b", appends={"u": spark.range(2)})
+    one.entries = lambda read=one.entries, first=[stale]: first.pop() if first else read()
+    assert one.commit("c", appends={"u": spark.range(2)})
+    assert other.read("u").count() == 4
+    one.entries = lambda read=other.entries, first=[stale]: first.pop() if first else read()
+    other.commit("d", bucketed={"t": ("append", rows(1))})
+    with pytest.raises(Conflict):
+        one.commit("e", bucketed={"t": ("replace", rows(1))})
+    assert other.read("t").count() == 6
 
 
 def test_daily_cycle_resumes_and_never_reingests(spark, sf001, scratch):
@@ -169,7 +199,10 @@ def test_daily_cycle_resumes_and_never_reingests(spark, sf001, scratch):
     store.commit("seed", replaces={n: f"{sf001}/{n}.parquet" for n in STORE_TABLES if n != "request_store"},
                  bucketed={"request_store": ("rewrite", with_bucket(read_table(spark, sf001, "request_store")))})
     worklists, accounts = read_table(spark, sf001, "worklist_docs"), read_table(spark, sf001, "account_docs")
+    # Two deliveries on one day both load.
+    run_day(store, worklists.where("hash(doc_id) % 2 = 0"), accounts.where("hash(doc_id) % 2 = 0"), CTX)
     first = run_day(store, worklists, accounts, CTX).count()
+    assert store.read("worklist_doc_ids").count() == worklists.count()
     tasks, requests = store.read("task_store", WORKLIST).count(), store.read("request_store", REQUESTS).count()
     # The same day again resumes (nothing to do); the next day finds every document already loaded.
     assert run_day(store, worklists, accounts, CTX).count() == first
