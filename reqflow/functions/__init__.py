@@ -16,11 +16,19 @@ from reqflow.functions.columns import (
     split_codes,
     valid_iso_date,
 )
-from reqflow.functions.json import elements, is_object, json_fragment, json_scalar, parse_document
+from reqflow.functions.json import (
+    elements,
+    is_json,
+    is_object,
+    json_fragment,
+    json_scalar,
+    parse_document,
+    read_texts,
+)
 
 __all__ = [
     "account_type", "append_message", "blank_to_null", "code_key", "cut", "elements",
-    "format_date", "format_stamp", "full_name", "index_file_name", "is_object", "iso_date",
-    "json_fragment", "json_scalar", "money", "parse_document", "short_int", "split_codes",
+    "format_date", "format_stamp", "full_name", "index_file_name", "is_json", "is_object", "iso_date",
+    "json_fragment", "json_scalar", "money", "parse_document", "read_texts", "short_int", "split_codes",
     "valid_iso_date",
 ]

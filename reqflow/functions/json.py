@@ -24,6 +24,17 @@ def parse_document(body: Column) -> Column:
     return F.when(F.size(parts) == 2, parts[0])
 
 
+def is_json(body: Column) -> Column:
+    """True when the text is one JSON value, of any size; some non-standard quoting passes too."""
+    parts = F.json_array_length(F.concat(F.lit("["), body, F.lit('\n,"end-of-document"]')))
+    return F.coalesce(parts == 2, F.lit(False))
+
+
+def read_texts(text: Column, schema: str) -> Column:
+    """Read JSON of any size by ``schema``, in which a ``string`` field takes a whole member as JSON text."""
+    return F.from_json(text, schema, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+
+
 def json_fragment(v: Column, path: str) -> Column:
     """The node at ``path`` (object, array or scalar) as a VARIANT, null when missing."""
     return F.try_variant_get(v, path, "variant")

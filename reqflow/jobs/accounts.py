@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -147,7 +145,7 @@ def multi_row_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Account documents that would give more than one request header."""
     docs = _parsed_accounts(spark, folder)
     n = F.size(elements(json_fragment(F.col("v"), "$.Patient.address")))
-    return docs.select("doc_id", n.cast("long").alias("header_rows")).where(F.col("header_rows") > 1)
+    return docs.select("doc_id", n.cast("long").alias("header_rows")).where("header_rows > 1")
 
 
 def _bad_summary(s: str) -> str:
@@ -214,7 +212,6 @@ FROM b WHERE gated
 """
 
 _ADDRESS_MISSING = "(address_line1 IS NULL OR address_city IS NULL OR address_state IS NULL OR zip_code IS NULL)"
-_NAME_MISSING = "(patient_name IS NULL AND NOT " + _ADDRESS_MISSING + ")"
 _R2 = _ADDRESS_MISSING
 _R4 = "NOT (gated AND n_charges > 0)"
 
@@ -283,23 +280,11 @@ def gate_details(spark: SparkSession, folder: str) -> DataFrame:
         F.col("n_adjustments").alias("adjustments"))
 
 
-def account_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Account documents that ingestion rejects whole."""
-    staged = ingest.account_stage(read_table(spark, folder, "account_docs"))
-    return staged.where(F.col("reject_reason").isNotNull()).select(
-        "doc_id", F.lit("account").alias("source"), F.col("reject_reason").alias("reason"))
-
-
 def split_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Documents of both sources that are rejected whole, with the reason."""
     worklists = ingest.worklist_documents_rejects(read_table(spark, folder, "worklist_docs"))
-    return reduce(DataFrame.unionByName, [worklists, account_rejects(spark, folder)]).select(*REJECTS.fieldNames())
-
-
-def _headers(spark: SparkSession, folder: str) -> DataFrame:
-    staged = ingest.account_stage(read_table(spark, folder, "account_docs"))
-    kept = staged.where(F.col("reject_reason").isNull())
-    return rules.apply_defaults(kept, CTX.run_date, CTX.host)
+    accounts = ingest.account_documents_rejects(read_table(spark, folder, "account_docs"))
+    return worklists.unionByName(accounts).select(*REJECTS.fieldNames())
 
 
 DISMISS_INCOMPLETE_ADDRESS_SQL = """

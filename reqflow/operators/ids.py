@@ -10,9 +10,11 @@ the partition.  No step gathers the rows into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reqflow.session import work_folder
+
 
 def materialize_sorted(df: DataFrame, order_by: list[str], num_partitions: int | None = None) -> DataFrame:
     """Range-partition and sort ``df`` on ``order_by`` and cut its lineage with a checkpoint."""
@@ -40,6 +42,27 @@ def number_sorted(sorted_df: DataFrame, id_col: str, start: int | str = 1) -> Da
                    .drop("_pid", "_mono", "_offset")
 
 
+def number_table(df: DataFrame, order_by: str, numbered: Column, id_col: str, start: int = 1) -> DataFrame:
+    """Write ``df`` once as a Parquet table in which the rows where ``numbered`` holds get ids in ``order_by`` order.
+
+    Readers then scan only the columns they use.  In each range of the order
+    key the numbered rows come first, so a row's place in its range and one
+    count per range give the id.  Other rows have a null id.
+    """
+    path = work_folder(df.sparkSession, "numbered")
+    pid = F.spark_partition_id()
+    place = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
+    ranged = df.withColumn("_counts", F.coalesce(numbered, F.lit(False))).repartitionByRange(order_by)
+    (ranged.sortWithinPartitions(F.desc("_counts"), order_by)
+     .withColumns({"_range": pid, "_place": place}).write.parquet(path))
+    rows = df.sparkSession.read.parquet(path)
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy("_range").agg(F.count_if("_counts").alias("_n"))
+    offsets = counts.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    number = F.when(F.col("_counts"), F.lit(start).cast("long") + F.col("_offset") + F.col("_place"))
+    return rows.join(F.broadcast(offsets), "_range").withColumn(id_col, number).drop("_range", "_place", "_counts", "_offset")
+
+
 def assign_ids(df: DataFrame, order_by: list[str], id_col: str, start: int = 1) -> DataFrame:
     """Give each row ``start`` + its 0-based rank in ``order_by`` order.
 

@@ -223,18 +223,6 @@ def next_store(annotated: DataFrame) -> DataFrame:
     return annotated.select(*cols)
 
 
-def code_changes(code_updates: DataFrame, field: str) -> DataFrame:
-    """Per request, the single non-null new value sent for ``field``, if it is unambiguous.
-
-    Repeated calls count once; two different values conflict and give no
-    change.  ``min``/``max`` keep the aggregation fully map-side combined.
-    """
-    rows = code_updates.where((F.col("field") == field) & F.col("new_value").isNotNull()
-                              & F.col("req_id").isNotNull())
-    agg = rows.groupBy("req_id").agg(F.min("new_value").alias("_lo"), F.max("new_value").alias("_hi"))
-    return agg.where(F.col("_lo") == F.col("_hi")).select("req_id", F.col("_lo").alias(f"new_{field}"))
-
-
 def merge_code_updates(requests: DataFrame, code_updates: DataFrame, fields: tuple[str, ...]) -> DataFrame:
     """Apply stage and/or status update calls to the store by ``req_id``, as one merge.
 

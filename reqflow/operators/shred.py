@@ -18,11 +18,13 @@ from reqflow.functions import (
     cut,
     elements,
     full_name,
+    is_json,
     iso_date,
     json_fragment,
     json_scalar,
     money,
     parse_document,
+    read_texts,
     short_int,
     valid_iso_date,
 )
@@ -92,37 +94,67 @@ def _task_struct(group_pos: Column, request_type: Column, t: Column, task_pos: C
     )
 
 
-def worklist_tasks(v: Column) -> Column:
-    """All tasks of a parsed worklist document as an array of structs, in document order.
+_GROUP = "struct<partOf:string,task:array<string>>"
 
-    The root is an array of groups or one group; a group's ``task`` is an
-    array or one object.  Each task inherits its group's request type.
+
+def _read_groups(body: Column, group: str) -> Column:
+    """Read an array of groups, or one group; elements that are no objects become null."""
+    one_by_one = F.transform(read_texts(body, "array<string>"), lambda g: read_texts(g, group))
+    return F.coalesce(read_texts(body, f"array<{group}>"), one_by_one)
+
+
+def _parsed_groups(groups: Column, lone: Column) -> Column:
+    """The groups of a worklist document, each with its request type and its tasks, parsed one by one.
+
+    A document holds the whole worklist of a request type, which may be too
+    large for one VARIANT, so only tasks become VARIANTs.  ``lone`` has the
+    task of groups whose ``task`` is one object instead of an array.
     """
-    groups = F.coalesce(elements(v), _empty_variants())
+    def parse_task(t: Column) -> Column:
+        return F.struct(F.try_parse_json(t).alias("v"), t.startswith("{").alias("is_object"))
 
-    def per_group(g: Column, gi: Column) -> Column:
-        request_type = cut(json_scalar(g, "$.partOf.identifier.value"), 5)
-        tasks = F.coalesce(elements(json_fragment(g, "$.task")), _empty_variants())
-        return F.transform(tasks, lambda t, ti: _task_struct(gi, request_type, t, ti))
+    def parse_group(g: Column, i: Column) -> Column:
+        single = F.get(lone, i)["task"]
+        texts = F.coalesce(g["task"], F.when(single.startswith("{"), F.array(single)), F.array().cast("array<string>"))
+        return F.struct(
+            cut(json_scalar(F.try_parse_json(g["partOf"]), "$.identifier.value"), 5).alias("request_type"),
+            F.transform(texts, parse_task).alias("tasks"))
 
-    return F.flatten(F.transform(groups, per_group))
+    return F.transform(F.coalesce(groups, F.array().cast(f"array<{_GROUP}>")), parse_group)
 
 
-def worklist_reject_reason(v: Column, tasks: Column) -> Column:
+def _group_tasks(groups: Column) -> Column:
+    """All tasks of a document as an array of structs, in document order; each inherits its group's request type."""
+    return F.flatten(F.transform(groups, lambda g, gi: F.transform(
+        g["tasks"], lambda t, ti: _task_struct(gi, g["request_type"], t["v"], ti))))
+
+
+def worklist_reject_reason(valid: Column, tasks: Column) -> Column:
     """Why a worklist document is rejected whole, or null when it loads."""
     too_long = F.exists(tasks, lambda t: _flag(
         (F.length(t["request_no"]) > 40) | (F.length(t["account_no"]) > 40)
         | (F.length(t["mrn"]) > 40) | (F.length(t["account_type"]) > 10)))
-    return (F.when(v.isNull(), F.lit("malformed_json"))
+    return (F.when(~valid, F.lit("malformed_json"))
             .when(too_long, F.lit("value_too_long")))
 
 
 def worklist_documents(docs: DataFrame) -> DataFrame:
-    """One row per worklist document: ``doc_id``, ``tasks`` array and ``reject_reason``."""
-    parsed = parsed_documents(docs)
+    """One row per worklist document: ``doc_id``, ``tasks`` array and ``reject_reason``.
+
+    A body is malformed when it is not one valid JSON value, or when a task
+    names a member twice.  Bodies of any size take the same route.
+    """
     keep = [c for c in docs.columns if c != "body"]
-    with_tasks = parsed.select(*keep, "v", worklist_tasks(F.col("v")).alias("tasks"))
-    return with_tasks.select(*keep, "tasks", worklist_reject_reason(F.col("v"), F.col("tasks")).alias("reject_reason"))
+    body, groups = F.col("body"), F.col("groups")
+    read = docs.select(*keep, "body", is_json(body).alias("whole"), _read_groups(body, _GROUP).alias("groups"))
+    # Single-quoted text passes the first check but gives no groups; a valid document that is a scalar gives none either.
+    whole = F.col("whole") & (groups.isNotNull() | F.try_parse_json(body).isNotNull())
+    lone = F.when(F.exists(groups, lambda g: g["task"].isNull()), _read_groups(body, "struct<task:string>"))
+    split = read.select(*keep, whole.alias("whole"), "groups", lone.alias("lone"))
+    grouped = split.select(*keep, "whole", _parsed_groups(groups, F.col("lone")).alias("groups"))
+    unclear = F.exists("groups", lambda g: F.exists(g["tasks"], lambda t: _flag(t["is_object"]) & t["v"].isNull()))
+    tasks = grouped.select(*keep, (F.col("whole") & ~unclear).alias("valid"), _group_tasks(F.col("groups")).alias("tasks"))
+    return tasks.select(*keep, "tasks", worklist_reject_reason(F.col("valid"), F.col("tasks")).alias("reject_reason"))
 
 
 TASK_COLUMNS = ["group_pos", "task_pos", "request_type", "request_no", "facility_code",
@@ -135,8 +167,9 @@ def shred_worklist(docs: DataFrame) -> DataFrame:
     Columns: doc_id, group_pos, task_pos, request_type, request_no,
     facility_code, account_no, account_type, mrn.
     """
-    parsed = parsed_documents(docs).where(F.col("v").isNotNull())
-    return parsed.select("doc_id", F.inline(worklist_tasks(F.col("v"))))
+    # A filter on the reason would read every body a second time; a null array gives no rows either.
+    malformed = F.col("reject_reason").eqNullSafe("malformed_json")
+    return worklist_documents(docs.select("doc_id", "body")).select("doc_id", F.inline(F.when(~malformed, F.col("tasks"))))
 
 
 # ---------------------------------------------------------------- account documents

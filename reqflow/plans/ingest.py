@@ -1,8 +1,8 @@
 """Ingestion of landed worklist and account documents.
 
 Both ingests parse each document once, decide about the whole document
-(keep or reject) from per-document arrays, and then materialise one
-range-partitioned, sorted pass in the shared checkpoint folder.  Ids,
+(keep or reject) from per-document arrays, and then write one
+range-partitioned, sorted pass to the shared checkpoint folder.  Ids,
 rejects and every output table are narrow projections of that pass, so the
 JSON is never parsed twice and the ids are stable under retries.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reqflow.context import RunContext
 from reqflow.operators import rules
-from reqflow.operators.ids import materialize_sorted, number_sorted
+from reqflow.operators.ids import materialize_sorted, number_sorted, number_table
 from reqflow.operators.shred import (
     ADJUSTMENT_FIELDS,
     CHARGE_FIELDS,
@@ -69,12 +69,10 @@ def ingest_worklist(docs: DataFrame, ctx: RunContext, first_id: int | None = Non
     """
     start = ctx.first_id if first_id is None else first_id
     staged = materialize_sorted(worklist_rows(docs), TASK_ORDER)
-    rejects = staged.where(F.col("reject_reason").isNotNull()).select(
-        "doc_id", F.lit("worklist").alias("source"), F.col("reject_reason").alias("reason"))
     kept = staged.where(F.col("reject_reason").isNull())
     numbered = number_sorted(kept, "worklist_id", start)
     tasks = rules.dismiss_bad_debt(rules.apply_defaults(numbered, ctx.run_date, ctx.user))
-    return WorklistBatch(tasks.select(*WORKLIST_COLUMNS), rejects, staged.select("doc_id").distinct())
+    return WorklistBatch(tasks.select(*WORKLIST_COLUMNS), _rejects(staged, "worklist"), staged.select("doc_id").distinct())
 
 
 def answered(account_docs: DataFrame) -> DataFrame:
@@ -92,11 +90,24 @@ def unique_documents(docs: DataFrame) -> DataFrame:
     return docs.dropDuplicates(["doc_id"])
 
 
-def account_stage(account_docs: DataFrame) -> DataFrame:
-    """Deduplicated, parsed account documents, range-partitioned on doc_id and materialised."""
-    parsed = parsed_documents(unique_documents(answered(account_docs).select("doc_id", "body")))
-    docs = account_documents(parsed)
-    return docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id").checkpoint(eager=True)
+def read_accounts(account_docs: DataFrame) -> DataFrame:
+    """What ingestion needs of every answered account document, each once."""
+    return account_documents(parsed_documents(unique_documents(answered(account_docs).select("doc_id", "body"))))
+
+
+def account_documents_rejects(account_docs: DataFrame) -> DataFrame:
+    """Account documents rejected whole, with the reason; no ids are assigned."""
+    return _judged(read_accounts(account_docs), "account")
+
+
+def _judged(docs: DataFrame, source: str) -> DataFrame:
+    """The rejects of documents that are only judged; saving the verdicts keeps the filter from reading bodies again."""
+    return _rejects(docs.select("doc_id", "reject_reason").checkpoint(eager=True), source)
+
+
+def _rejects(docs: DataFrame, source: str) -> DataFrame:
+    return docs.where(F.col("reject_reason").isNotNull()).select(
+        "doc_id", F.lit(source).alias("source"), F.col("reject_reason").alias("reason"))
 
 
 def ingest_accounts(account_docs: DataFrame, ctx: RunContext, first_id: int | None = None) -> AccountBatch:
@@ -108,10 +119,8 @@ def ingest_accounts(account_docs: DataFrame, ctx: RunContext, first_id: int | No
     first two get child rows.
     """
     start = ctx.first_id if first_id is None else first_id
-    staged = account_stage(account_docs)
-    rejects = staged.where(F.col("reject_reason").isNotNull()).select(
-        "doc_id", F.lit("account").alias("source"), F.col("reject_reason").alias("reason"))
-    kept = number_sorted(staged.where(F.col("reject_reason").isNull()), "req_id", start)
+    staged = number_table(read_accounts(account_docs), "doc_id", F.col("reject_reason").isNull(), "req_id", start)
+    kept = staged.where(F.col("reject_reason").isNull())
     headers = rules.apply_defaults(kept, ctx.run_date, ctx.host)
     checked = rules.dismiss_missing_name(rules.dismiss_incomplete_address(headers))
     has_charges = F.col("gated") & (F.coalesce(F.size("charges"), F.lit(0)) > 0)
@@ -128,7 +137,7 @@ def ingest_accounts(account_docs: DataFrame, ctx: RunContext, first_id: int | No
         charges=children("charges", CHARGE_FIELDS, CHARGES),
         payments=children("payments", PAYMENT_FIELDS, PAYMENTS),
         adjustments=children("adjustments", ADJUSTMENT_FIELDS, ADJUSTMENTS),
-        rejects=rejects,
+        rejects=_rejects(staged, "account"),
         doc_ids=staged.select("doc_id"),
         documents=requests.select("doc_id", *REQUEST_COLUMNS),
     )
@@ -136,6 +145,4 @@ def ingest_accounts(account_docs: DataFrame, ctx: RunContext, first_id: int | No
 
 def worklist_documents_rejects(docs: DataFrame) -> DataFrame:
     """Worklist documents rejected whole, with the reason; no ids are assigned."""
-    wd = worklist_documents(docs.select("doc_id", "body"))
-    return wd.where(F.col("reject_reason").isNotNull()).select(
-        "doc_id", F.lit("worklist").alias("source"), F.col("reject_reason").alias("reason"))
+    return _judged(worklist_documents(docs.select("doc_id", "body")), "worklist")

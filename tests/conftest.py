@@ -11,7 +11,7 @@ from reqflow.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[8]", shuffle_partitions=8)
+    session = build_session("local[8]", shuffle_partitions=8, **{"spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="reqflow-test-ckpt-"))

@@ -191,3 +191,29 @@ def test_ids_do_not_depend_on_partitioning(spark, sf001):
     one = ingest_worklist(docs.coalesce(1), CTX).tasks
     many = ingest_worklist(docs.repartition(7), CTX).tasks
     assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+
+
+def test_worklist_documents_of_any_size_load(spark):
+    """One document above 128 MiB, made up of tasks with long notes, and the same document with short ones."""
+    task = '{"focus": {"reference": "R1", "display": "F001", "identifier": {"value": "A1"}}, "note": "%s"}'
+    sizes = spark.createDataFrame([("large", 1_000_000), ("small", 1)], "doc_id string, size int")
+    note = F.format_string(task.replace('"%s"', '"%%s"').replace("%%", "%"), F.repeat(F.lit("x"), F.col("size")))
+    body = F.concat(F.lit('[{"partOf": {"identifier": {"value": "CHRTY"}}, "task": ['),
+                    F.array_join(F.array_repeat(note, 140), ","), F.lit("]}]"))
+    docs = shred.worklist_documents(sizes.select("doc_id", body.alias("body")))
+    got = {r["doc_id"]: r for r in docs.select("doc_id", "reject_reason", F.size("tasks").alias("n"),
+                                               F.col("tasks")[139].alias("last")).collect()}
+    assert got["large"]["reject_reason"] is None and got["large"]["n"] == 140
+    assert got["large"]["last"] == got["small"]["last"] and got["small"]["last"]["request_type"] == "CHRTY"
+
+
+def test_worklist_bodies_that_are_not_one_json_value_are_rejected(spark):
+    task = '{"task": {"focus": {"reference": "R1"}}}'
+    bodies = {"plain": task, "spaced": f"\n {task} \n", "text after": task + " xyz", "brace after": task + "}",
+              "two": task + task, "comma": f"{task},{task}", "quotes": task.replace('"', "'"), "cut": task[:-2],
+              "empty": "", "mixed": f"[7, {task}]", "null": "null", "number": "7", "twice": '{"task": {"focus": 1, "focus": 2}}'}
+    docs = spark.createDataFrame(list(bodies.items()), "doc_id string, body string")
+    got = {r["doc_id"]: (r["reject_reason"], r["n"]) for r in
+           shred.worklist_documents(docs).select("doc_id", "reject_reason", F.size("tasks").alias("n")).collect()}
+    assert {k for k, (reason, _) in got.items() if reason is None} == {"plain", "spaced", "mixed", "null", "number"}
+    assert got["plain"][1] == got["spaced"][1] == got["mixed"][1] == 1 and got["null"][1] == got["number"][1] == 0
