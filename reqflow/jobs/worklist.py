@@ -128,6 +128,26 @@ def status_feed(spark: SparkSession, folder: str) -> DataFrame:
     return lookups.status_feed(requests, tasks)
 
 
+FACILITY_PROGRESS_SQL = """
+WITH t AS (
+  SELECT t.status_code, upper(rtrim(t.facility_code)) AS facility_code, CAST(date_trunc('month', t.req_date) AS DATE) AS month,
+    (SELECT max(CASE WHEN r.status_code = 4 THEN 2 ELSE 1 END) FROM request_store r
+     WHERE upper(rtrim(r.facility_code)) = upper(rtrim(t.facility_code)) AND upper(rtrim(r.mrn)) = upper(rtrim(t.mrn))
+       AND upper(rtrim(r.account_number)) = upper(rtrim(t.account_no)) AND r.req_date = t.req_date) AS found
+  FROM task_store t)
+SELECT facility_code, month, count(*) AS tasks, count(*) FILTER (WHERE status_code = 1) AS pending,
+  count(*) FILTER (WHERE status_code = 3) AS dismissed, count(found) AS requested,
+  count(*) FILTER (WHERE found = 2) AS completed
+FROM t GROUP BY ALL
+"""
+
+
+def facility_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the worklist tasks of each facility and month have come."""
+    tasks, requests = load(spark, folder, "task_store", "request_store")
+    return lookups.facility_progress(tasks, requests)
+
+
 CHECKOUT_PAYLOADS_SQL = f"""
 SELECT worklist_id, facility_code,
        json_object('focus', json_object('type', 'Account', 'display', request_type,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reqflow import messages as M
 from reqflow.functions import code_key
 from reqflow.operators.shred import explode_exception_types
 from reqflow.session import bounded_broadcast
@@ -103,6 +104,31 @@ def status_feed(requests: DataFrame, worklist: DataFrame) -> DataFrame:
     return part_one.unionByName(part_two)
 
 
+def facility_progress(worklist: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per facility and month: tasks, how many are pending or dismissed, became requests, and were completed.
+
+    Tasks and requests match as in :func:`unmatched_worklist`.  Both sides are
+    counted per key before the join, so a task counts once however many
+    requests it has, and keys that repeat often (nulls included) join as one row.
+    """
+    keys = ["_k0", "_k1", "_k2", "_k3"]
+
+    def keyed(df: DataFrame, side: int) -> DataFrame:
+        codes = {f"_k{i}": code_key(F.col(pair[side])) for i, pair in enumerate(_TASK_KEY)}
+        return df.select("status_code", *[c.alias(k) for k, c in codes.items()], F.col("req_date").alias("_k3"))
+
+    tasks = keyed(worklist, 0).groupBy(*keys).agg(
+        F.count("*").alias("tasks"), F.count_if(F.col("status_code") == M.STATUS_PENDING).alias("pending"),
+        F.count_if(F.col("status_code") == M.STATUS_DISMISSED).alias("dismissed"))
+    found = keyed(requests, 1).dropna(subset=keys).groupBy(*keys).agg(
+        F.count_if(F.col("status_code") == M.STATUS_COMPLETED).alias("_completed"))
+    total = lambda hit: F.sum(F.when(hit, F.col("tasks")).otherwise(0))
+    return (tasks.join(found, keys, "left")
+            .groupBy(F.col("_k0").alias("facility_code"), F.trunc("_k3", "month").alias("month"))
+            .agg(F.sum("tasks").alias("tasks"), F.sum("pending").alias("pending"), F.sum("dismissed").alias("dismissed"),
+                 total(F.col("_completed").isNotNull()).alias("requested"), total(F.col("_completed") > 0).alias("completed")))
+
+
 def checkout_payloads(pending: DataFrame, performer_code: str) -> DataFrame:
     """The nested checkout request body for each pending task, with its facility code."""
     body = F.struct(
@@ -118,7 +144,7 @@ def checkout_payloads(pending: DataFrame, performer_code: str) -> DataFrame:
 
 
 __all__ = [
-    "checkout_payloads", "distinct_request_types", "exception_keys", "finished",
+    "checkout_payloads", "distinct_request_types", "exception_keys", "facility_progress", "finished",
     "flagged_worklist", "join_exception_facilities", "match_exceptions", "pending_worklist", "status_feed",
     "unmatched_worklist",
 ]
