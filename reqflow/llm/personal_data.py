@@ -2,15 +2,16 @@
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers.
 Removing those alone may not protect them: a word that mostly appears next to
-one address still points to it.  Over the whole corpus, the words on the lines
-of each found value are counted, and how many documents have each such word.
-Normalised pointwise mutual information then tells how much a word reveals
-about the value.  Words above the disclosure threshold are marked wherever they
-occur.
-
-Copies of a line count once as evidence, so a copied document does not make its
-own words look revealing.  Null and empty texts have no findings.  Repeated rows
-get the same findings each.
+one address still points to it.  Over the whole corpus, the words around each
+found value are counted, across line ends, and how many texts have each such
+word.  Normalised pointwise mutual information then tells how much a word reveals
+about the value.  Smoothed counts let values that occur once take part without
+trusting a single occurrence in full.  Words above the disclosure threshold are
+marked wherever they occur.
+
+Copies count once, both as surroundings of a value and as texts with a word, so
+copying a document changes no score.  Null and empty texts have no findings.
+Repeated rows get the same findings each.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from reqflow.llm.spans import NOT_LETTERS, SPAN, match_spans, text_key, texts_with
 from reqflow.llm.texts import free_name, staged
+from reqflow.session import bounded_broadcast
 
 # Patterns scan a run of characters once: they begin where a run begins or the last match ended.
 PATTERNS = {
@@ -31,7 +33,10 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
-MIN_LINES = 3
+# Characters on each side of a value whose words may reveal it.
+WINDOW_CHARS = 100
+# Added to the counts of a value and of a word, as if each had also been seen apart from the other.
+SMOOTHING = 0.5
 MIN_DISCLOSURE = 0.8
 WORD = "term"
 
@@ -47,39 +52,51 @@ def _valid(kind: str, span: Column) -> Column:
     }[kind]
 
 
+def _surroundings(span: Column) -> Column:
+    """The span's ``value`` and the text ``beside`` it, without words that the window cuts."""
+    wide = F.lit(WINDOW_CHARS + 1)
+    before = F.substring(F.col("text"), F.greatest(span["start"] - wide, F.lit(0)) + 1, F.least(span["start"], wide))
+    after = F.substring(F.col("text"), span["end"] + 1, wide)
+    whole = lambda part, cut: F.when(F.char_length(part) < wide, part).otherwise(F.regexp_replace(part, cut, ""))
+    return F.struct(span["value"].alias("value"), F.concat_ws(
+        " ", whole(before, r"^\p{L}++"), whole(after, r"(?<!\p{L})\p{L}++$")).alias("beside"))
+
+
 def _direct_findings(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_key``, an array of spans for each kind, and the ``lines`` with a finding."""
+    """``doc_id``, ``text_key``, an array of spans for each kind, and the ``surroundings`` of each finding."""
     text = F.coalesce(F.col("text"), F.lit(""))
     found = docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), text.alias("text"), *[
         F.regexp_extract_all(text, F.lit(pattern), 0).alias(f"{kind}_values") for kind, pattern in PATTERNS.items()])
     found = found.select("doc_id", "text_key", "text", *[
         F.filter(match_spans(F.col("text"), F.col(f"{kind}_values"), F.lit(pattern)), partial(_valid, kind)).alias(kind)
         for kind, pattern in PATTERNS.items()])
-    values = F.array_distinct(F.concat(*[F.transform(kind, lambda s: s["value"]) for kind in PATTERNS]))
-    lines = F.filter(F.split("text", "\n"), lambda line: F.exists("values", lambda v: F.contains(line, v)))
-    return found.withColumn("values", values).select(
-        "doc_id", "text_key", *PATTERNS, "values",
-        F.when(F.size("values") > 0, lines).otherwise(F.array().cast("array<string>")).alias("lines"))
+    return found.select("doc_id", "text_key", *PATTERNS,
+                        F.transform(F.concat(*PATTERNS), _surroundings).alias("surroundings"))
+
+
+def _texts_per_word(direct: DataFrame, docs: DataFrame) -> DataFrame:
+    """``word`` and the number of different ``texts`` that have it."""
+    copied = direct.groupBy("text_key").agg(F.count("*").alias("copies")).where("copies > 1")
+    words = docs.select(text_key().alias("text_key"), F.array_distinct(F.split(F.lower("text"), NOT_LETTERS)).alias("words"))
+    return (words.join(bounded_broadcast(copied), "text_key", "left")
+            .select(F.explode("words").alias("word"), (1 / F.coalesce("copies", F.lit(1))).alias("part"))
+            .groupBy("word").agg(F.round(F.sum("part")).alias("texts")))
 
 
 def revealing_words(direct: DataFrame, docs: DataFrame) -> DataFrame:
     """Texts and the revealing words in them: ``text_key``, ``words``."""
-    lines = (direct.where(F.size("lines") > 0).select(F.explode("lines").alias("line"), "values").distinct()
-             .select("line", F.explode("values").alias("value")).where(F.contains("line", "value")).distinct())
-    beside = F.array_distinct(F.split(F.lower(F.replace("line", "value", F.lit(" "))), NOT_LETTERS))
-    per_value = lines.groupBy("value").agg(F.count("*").alias("value_lines")).where(F.col("value_lines") >= MIN_LINES)
-    together = staged(
-        lines.join(per_value, "value").select("value", "value_lines", F.explode(beside).alias("word"))
-        .where("word <> ''").groupBy("value", "value_lines", "word").agg(F.count("*").alias("lines"))
-        .where(F.col("lines") >= MIN_LINES), "words-beside-personal-data")
-    holders = staged(texts_with(docs, together.select("word").distinct()), "texts-with-words")
-    spread = holders.groupBy("word").agg(F.count("*").alias("documents"))
-    corpus = F.lit(float(max(2, direct.count())))
-    joint = F.least(F.col("lines") / corpus, F.lit(0.5))
-    information = F.log(F.col("lines") * corpus / (F.greatest("documents", "lines") * F.col("value_lines")))
-    revealing = (together.join(spread, "word").where(information / -F.log(joint) >= MIN_DISCLOSURE)
-                 .select("word").distinct())
-    return holders.join(revealing, "word").groupBy("text_key").agg(F.collect_set("word").alias("words"))
+    places = direct.select(F.explode("surroundings").alias("s")).select("s.*").distinct()
+    per_value = places.groupBy("value").agg(F.count("*").alias("value_places"))
+    words = F.array_distinct(F.split(F.lower("beside"), NOT_LETTERS))
+    together = (places.select("value", F.explode(words).alias("word")).where("word <> ''")
+                .groupBy("value", "word").agg(F.count("*").alias("places")).join(per_value, "value"))
+    corpus = F.lit(float(max(2, direct.select("text_key").distinct().count())))
+    joint = F.least(F.col("places") / corpus, F.lit(0.5))
+    information = F.log(F.col("places") * corpus / (
+        (F.greatest("texts", "places") + SMOOTHING) * (F.col("value_places") + SMOOTHING)))
+    revealing = staged(together.join(_texts_per_word(direct, docs), "word")
+                       .where(information / -F.log(joint) >= MIN_DISCLOSURE).select("word").distinct(), "revealing")
+    return texts_with(docs, revealing).groupBy("text_key").agg(F.collect_set("word").alias("words"))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -91,7 +108,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
             .withColumn("hits", F.regexp_extract_all("text", "pattern", F.lit(0))))
     spans = staged(hits.select("text_key", match_spans(F.col("text"), F.col("hits"), F.col("pattern")).alias(WORD))
                    .groupBy("text_key").agg(F.first(WORD).alias(WORD)), "revealing-words")
-    return (direct.drop("values", "lines").join(spans, "text_key", "left")
+    return (direct.drop("surroundings").join(spans, "text_key", "left")
             .withColumn(WORD, F.coalesce(F.col(WORD), F.array().cast(SPAN))))
 
 

@@ -46,6 +46,18 @@ def test_words_that_reveal_an_address_go(spark):
     assert [got[8 + i] for i in range(40)] == plain
 
 
+def test_words_around_a_single_address_go(spark):
+    # The name stands once, on the line above an address that occurs once; a copied text changes nothing.
+    plain = [f"Someone asked for more on day {i}\nand left" for i in range(400)]
+    one = "Someone asked for\nZorblatt\nand more at z9@mail.example.com\nand left"
+    two = "Someone asked for more at y8@mail.example.com on day\nQuimbly left"
+    docs = spark.createDataFrame(list(enumerate([one, two, two, two, two, *plain])), "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in personal_data.sanitise(docs).collect()}
+    assert got[0] == "Someone asked for\n\nand more at <email>\nand left"
+    assert {got[i] for i in range(1, 5)} == {"Someone asked for more at <email> on day\n left"}
+    assert [got[5 + i] for i in range(400)] == plain
+
+
 def test_forest_tells_secrets_from_numbers(spark):
     key = lambda i: sha256(str(i).encode()).hexdigest()[:40]
     number = lambda i: str(10**16 + i * 7919)
