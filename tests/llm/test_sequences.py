@@ -57,14 +57,18 @@ def test_plans_hold_every_piece_once(seed):
     assert sum(same.count for same in plan) <= 1.1 * least
 
 
-def test_sources_keep_their_share_of_every_prefix():
-    quotas = source_mixing.round_quotas([0.5, 0.3, 0.15, 0.05])
-    slots = source_mixing.round_schedule(quotas)
-    size = sum(quotas)
-    assert sorted(s for own in slots for s in own) == list(range(size))
-    for quota, own in zip(quotas, slots):
-        placed = np.isin(np.arange(size), own).cumsum()
-        assert np.abs(placed - quota / size * np.arange(1, size + 1)).max() < 1
+@pytest.mark.parametrize("weights", [[0.5, 0.3, 0.15, 0.05], [1 / 3, 0.6666, 0.0001], [0.9] + [0.1 / 700] * 700,
+                                     [0.09] * 10 + [0.01] * 10, [1 / n for n in range(1, 90)]])
+def test_sources_keep_their_share_of_every_prefix(weights):
+    whole, size = source_mixing.whole_weights(weights), 60
+    rows = [row for i, placed in enumerate(source_mixing.round_starts(whole, 100, size))
+            for row in source_mixing.schedule_round(whole, placed.tolist(), i * size, size)]
+    source, number, slot = np.array(rows).T
+    assert slot.tolist() == list(range(100 * size))
+    for i, weight in enumerate(weights):
+        own = source == i
+        assert number[own].tolist() == list(range(own.sum()))
+        assert np.abs(own.cumsum() - weight / sum(weights) * (slot + 1)).max() < 1 + 1e-4
 
 
 def test_every_document_is_in_the_mix(docs, texts):
