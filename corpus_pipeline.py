@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reqflow.llm import line_dedup, packing, quality_rules, simhash, source_mixing
 from reqflow.llm.jobs import read, tokenizer_path
+from reqflow.llm.texts import free_name
 from reqflow.session import work_folder
 
 
@@ -30,8 +32,13 @@ def source_mixing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packing.pack_documents(docs, tokenizer_path())
+    """Where each piece of each document lies in the training sequences, which follow the order of the mix.
+
+    That order is the one in which the mixing stage wrote its files and their rows.
+    """
+    place = F.struct(F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    order = free_name(docs, "mix_order")
+    return packing.pack_documents(docs.withColumn(order, place), tokenizer_path(), order=order)
 
 
 STAGES = [

@@ -10,6 +10,10 @@ none is left.  Equal sequences are planned together, so the plan stays small
 for any number of documents.  Pieces are numbered in order of length and find
 their place from that number.
 
+With an order column, pieces of equal length are used in that order, and
+sequences are numbered by the first piece in them, so they follow the order as
+far as the lengths allow.
+
 Null and empty texts are a single separator id.  Repeated rows are packed as
 often as they occur.
 """
@@ -106,31 +110,48 @@ def _places(counts: dict[int, int], plan: list[Sequences]) -> np.ndarray:
     return np.array(sorted(rows), np.int64).reshape(-1, 5)
 
 
-def document_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, keep_ids: bool = False) -> DataFrame:
-    """Cut every document's ids and closing separator into pieces of at most ``capacity`` ids."""
+def document_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, keep_ids: bool = False,
+                    order: str | None = None) -> DataFrame:
+    """Cut every document's ids and closing separator into pieces of at most ``capacity`` ids; ``order`` is a column to keep."""
+    kept = [order] if order else []
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        doc_ids, rows, parts = batch.column("doc_id").to_pylist(), [], []
-        for doc_id, ids in zip(doc_ids, text_ids(batch.column("text"), tokenizer_path)):
+        doc_ids, rows, parts, origins = batch.column("doc_id").to_pylist(), [], [], []
+        for row, (doc_id, ids) in enumerate(zip(doc_ids, text_ids(batch.column("text"), tokenizer_path))):
             ids = np.append(ids, np.uint32(SEPARATOR)).astype("<u4")
             for piece, start in enumerate(range(0, len(ids), capacity)):
                 part = ids[start:start + capacity]
                 rows.append((doc_id, piece, start, len(part), crc32(part.tobytes())))
                 parts.append(part)
+                origins.append(row)
         columns = list(zip(*rows)) or [[]] * 5
         out = {name: pa.array(values, kind) for name, values, kind in zip(
             ("doc_id", "piece", "start", "length", "ids_crc32"), columns,
             (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))}
         if keep_ids:
             out["ids"] = pa.array([p.astype(np.int32) for p in parts], pa.list_(pa.int32()))
+        for name in kept:
+            out[name] = batch.column(name).take(pa.array(origins, pa.int64()))
         return pa.RecordBatch.from_pydict(out)
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
-    return map_text(docs.select(F.col("doc_id").cast("long"), "text"), cut, schema)
+    schema += "".join(f", `{name}` {docs.schema[name].dataType.simpleString()}" for name in kept)
+    return map_text(docs.select(F.col("doc_id").cast("long"), "text", *kept), cut, schema)
+
+
+def _numbered_by(placed: DataFrame, order: str) -> DataFrame:
+    """Number the sequences by the first value of ``order`` in them, and drop that column."""
+    firsts = placed.groupBy("sequence_id").agg(F.min(order).alias("first"))
+    ranks = assign_ids(firsts, ["first", "sequence_id"], "rank", start=0).select("sequence_id", "rank")
+    return placed.join(ranks, "sequence_id").withColumn("sequence_id", F.col("rank")).select(
+        [c for c in placed.columns if c != order])
+
 
+def pack(pieces: DataFrame, capacity: int = CAPACITY, order: str | None = None) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to ``pieces`` (``doc_id``, ``piece``, ``length`` up to ``capacity``, and more).
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to ``pieces`` (``doc_id``, ``piece``, ``length`` up to ``capacity``, and more)."""
+    The column ``order`` of ``pieces``, if given, is used up.
+    """
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     places = _places(counts, plan_sequences(counts, capacity))
 
@@ -142,14 +163,15 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             yield pa.RecordBatch.from_pydict(columns | {
                 "sequence_id": sequence + (number - first) // times, "offset": offset + (number - first) % times * length})
 
-    numbered = assign_ids(pieces, ["length", "doc_id", "piece"], "number", start=0)
+    numbered = assign_ids(pieces, ["length", *([order] if order else []), "doc_id", "piece"], "number", start=0)
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return numbered.mapInArrow(place, f"{fields}, sequence_id long, offset long")
+    placed = numbered.mapInArrow(place, f"{fields}, sequence_id long, offset long")
+    return _numbered_by(placed, order) if order else placed
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, order: str | None = None) -> DataFrame:
     """Where every piece of every document lies: its sequence and offset, with a checksum of its ids."""
-    return pack(staged(document_pieces(docs, tokenizer_path, capacity), "pieces"), capacity)
+    return pack(staged(document_pieces(docs, tokenizer_path, capacity, order=order), "pieces"), capacity, order)
 
 
 def packed_sequences(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:

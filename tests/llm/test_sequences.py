@@ -7,6 +7,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from reqflow.llm import packing, source_mixing, token_counts
 
 
@@ -41,6 +42,16 @@ def test_packed_sequences_give_back_every_document(docs, ids, tokenizer):
     assert len(ends) <= ceil(sum(ends.values()) / 256) * 1.05 + 1
 
 
+def test_sequences_follow_the_order_of_the_mix(spark, tokenizer, tmp_path):
+    # Document 7 comes again and again, far apart; all texts are equally long.
+    doc_ids = [7 if i % 100 == 0 else 5000 - i for i in range(1500)]
+    mix = spark.createDataFrame([(i, d, "one") for i, d in enumerate(doc_ids)], "at long, doc_id long, text string")
+    mix.repartitionByRange(3, "at").sortWithinPartitions("at").drop("at").write.parquet(f"{tmp_path}/mix")
+    placed = corpus_pipeline.packing_stage(spark, spark.read.parquet(f"{tmp_path}/mix"), "").collect()
+    assert len({r["sequence_id"] for r in placed}) > 1
+    assert [r["doc_id"] for r in sorted(placed, key=lambda r: (r["sequence_id"], r["offset"]))] == doc_ids
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_plans_hold_every_piece_once(seed):
     rng = np.random.default_rng(seed)
