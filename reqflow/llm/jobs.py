@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reqflow.llm import (digests, line_dedup, packing, personal_data, quality_classifier, quality_rules, simhash,
-                         source_mixing, token_counts)
+from reqflow.llm import (digests, line_dedup, nearest_vectors, packing, personal_data, quality_classifier, quality_rules,
+                         simhash, source_audit, source_mixing, token_counts)
 from reqflow.sources.tables import table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -56,3 +57,13 @@ def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_digests(spark: SparkSession, folder: str) -> DataFrame:
     return digests.compare_with_edits(read(spark, folder, "documents"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    return source_audit.audit_sources(read(spark, folder, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest rows of every ``QUERY_STEP``-th id."""
+    queries = F.col("vec_id") % nearest_vectors.QUERY_STEP == 0
+    return nearest_vectors.nearest_vectors(read(spark, folder, "embeddings"), queries)
