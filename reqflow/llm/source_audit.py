@@ -1,8 +1,8 @@
 """How far the sources of a language diverge in the words they use.
 
-White space cuts texts into chunks.  Chunks are counted per document where the
-documents are read, each distinct chunk of the corpus is split into its terms
-once, and the terms are joined back to the counts.  A term stays if enough
+White space cuts texts into chunks, without the punctuation around them.  Chunks are
+counted per document where the documents are read, each distinct chunk of the corpus
+is split into its terms once, and the terms are joined back to the counts.  A term stays if enough
 documents of its language hold it.  Its chunks mostly settle that: as many
 documents as the most frequent of them has, at most as many as all have
 together.  Only for terms between these bounds are documents counted one by one.
@@ -20,7 +20,7 @@ pair of sources of a language, as the result does.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from string import ascii_lowercase, ascii_uppercase
+from string import ascii_letters, ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,7 @@ from reqflow.session import bounded_broadcast
 SPACE = r"[\x20\x09-\x0D]+"
 # Runs of ASCII letters and of characters beyond ASCII.
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+_NOT_IN_TERMS = "".join(c for c in map(chr, range(128)) if c not in ascii_letters)
 MIN_DOCS = 30
 TOP_TERMS = 50
 # Added to every count, and what probabilities are multiplied by before rounding down.
@@ -71,10 +72,12 @@ QUALIFY part = 'pair' OR rank <= {TOP_TERMS}
 def _count_chunks(batch: pa.RecordBatch) -> pa.RecordBatch:
     """Per language, source and chunk of a batch: how many documents hold it, and how often."""
     lists = pc.ascii_split_whitespace(batch.column("text"))
-    chunks = lists.flatten().dictionary_encode()
+    words = lists.flatten().dictionary_encode()
+    chunks = pc.ascii_trim(words.dictionary, characters=_NOT_IN_TERMS).dictionary_encode()
     size = max(1, len(chunks.dictionary))
     rows = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
-    held, times = np.unique(rows * size + chunks.indices.to_numpy(zero_copy_only=False), return_counts=True)
+    codes = chunks.indices.to_numpy(zero_copy_only=False)[words.indices.to_numpy(zero_copy_only=False)]
+    held, times = np.unique(rows * size + codes, return_counts=True)
     kinds = pa.StructArray.from_arrays([batch.column("lang"), batch.column("source")], ["lang", "source"])
     numbers = {kind: i for i, kind in enumerate(dict.fromkeys(zip(*(c.to_pylist() for c in kinds.flatten()))))}
     group = np.array([numbers[k] for k in zip(*(c.to_pylist() for c in kinds.flatten()))], np.int64)
@@ -102,16 +105,18 @@ def chunk_terms(chunks: DataFrame) -> DataFrame:
         "term", F.translate("term", ascii_uppercase, ascii_lowercase))
 
 
-def kept_terms(docs: DataFrame, counts: DataFrame, terms: DataFrame, min_docs: int) -> DataFrame:
-    """``lang`` and ``term`` of the terms that at least ``min_docs`` documents of the language hold."""
-    of_lang = counts.groupBy("lang", "chunk").agg(F.sum("docs").alias("docs")).join(terms.distinct(), "chunk")
-    bounds = staged(of_lang.groupBy("lang", "term").agg(F.max("docs").alias("least"), F.sum("docs").alias("most"))
+def kept_terms(docs: DataFrame, words: DataFrame, min_docs: int) -> DataFrame:
+    """``lang`` and ``term`` of the terms that at least ``min_docs`` documents of the language hold.
+
+    ``words`` has the terms of each chunk of a language and how many documents hold the chunk.
+    """
+    bounds = staged(words.groupBy("lang", "term").agg(F.max("docs").alias("least"), F.sum("docs").alias("most"))
                     .where(F.col("most") >= min_docs), "term-bounds")
     unsettled = bounds.where(F.col("least") < min_docs).select("lang", "term")
-    chunks = staged(of_lang.join(unsettled, ["lang", "term"]).select("lang", "chunk", "term"), "unsettled-chunks")
-    own = docs.select(F.monotonically_increasing_id().alias("row"), "lang",
-                      F.explode(F.array_distinct(F.split("text", SPACE))).alias("chunk"))
-    exact = (own.join(bounded_broadcast(chunks, BROADCAST_CHUNKS), ["lang", "chunk"])
+    chunks = staged(words.join(unsettled, ["lang", "term"]).select("lang", "chunk", "term"), "unsettled-chunks")
+    own = docs.select(F.monotonically_increasing_id().alias("row"), "lang", F.explode(F.split("text", SPACE)).alias("chunk"))
+    exact = (own.withColumn("chunk", F.btrim("chunk", F.lit(_NOT_IN_TERMS)))
+             .join(bounded_broadcast(chunks, BROADCAST_CHUNKS), ["lang", "chunk"])
              .select("lang", "term", "row").distinct().groupBy("lang", "term").count().where(F.col("count") >= min_docs))
     return bounds.where(F.col("least") >= min_docs).select("lang", "term").unionByName(exact.select("lang", "term"))
 
@@ -146,10 +151,10 @@ def audit_sources(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int = TO
     """
     filled = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
     counts = staged(chunk_counts(filled), "chunk-counts")
-    terms = staged(chunk_terms(counts), "chunk-terms")
-    kept = staged(kept_terms(filled, counts, terms, min_docs), "kept-terms")
-    used = staged(counts.join(terms, "chunk").groupBy("lang", "source", "term").agg(F.sum("times").alias("times"))
-                  .join(kept, ["lang", "term"]), "term-counts")
+    words = staged(counts.groupBy("lang", "chunk").agg(F.sum("docs").alias("docs")).join(chunk_terms(counts), "chunk"), "chunk-terms")
+    kept = staged(kept_terms(filled, words, min_docs), "kept-terms")
+    used = staged(counts.join(words.join(kept, ["lang", "term"]).select("lang", "chunk", "term"), ["lang", "chunk"])
+                  .groupBy("lang", "source", "term").agg(F.sum("times").alias("times")), "term-counts")
     zero = F.lit(0).cast("long")
     groups = staged(filled.select("lang", "source").distinct()
                     .join(kept.groupBy("lang").agg(F.count("*").alias("size")), "lang", "left")
