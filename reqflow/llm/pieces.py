@@ -17,6 +17,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# The tokeniser lower-cases this letter to an i and a dot that joins what follows.
+_DOTTED_I, _LOWER_DOTTED_I = "\u0130", "i\u0307"
 # Letters before an ASCII character that is no letter: always the end of a token.
 _CUT = r"(\pL)([!-@\[-`{-~])"
 _PLAIN = re.compile(r"[a-zß-öø-ÿ]+")
@@ -26,7 +28,8 @@ REMEMBERED_WORDS = 500_000
 
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The lower-cased words of ``texts`` in order, and how many each text has."""
-    cut = pc.replace_substring_regex(pc.fill_null(pc.ascii_lower(texts), ""), _CUT, r"\1 \2")
+    lower = pc.replace_substring(pc.fill_null(pc.ascii_lower(texts), ""), _DOTTED_I, _LOWER_DOTTED_I)
+    cut = pc.replace_substring_regex(lower, _CUT, r"\1 \2")
     lists = pc.ascii_split_whitespace(cut)
     words = lists.flatten()
     full = pc.not_equal(words, "")
