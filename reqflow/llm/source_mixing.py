@@ -11,7 +11,8 @@ The slots are worked out in rounds, each in a task of its own.  What a source
 has been given by the start of a round carries over from the rounds before, so
 shares hold over the whole mix and small sources skip rounds.  The mix runs until
 every source has been used whole; sources with more than their natural share
-start over, and ``epoch`` counts their passes.  Nothing is left out.
+start over, and ``epoch`` counts their passes.  Nothing is left out.  A source of
+less than a block doesn't prolong the mix: it gets its turn before the others end.
 
 A null source is a source of its own.  Null and empty texts have size 0 and are
 dealt like any other.  Identical rows land in the same block.  An empty table
@@ -32,6 +33,8 @@ from reqflow.llm.texts import free_name, n_code_points, staged
 from reqflow.session import bounded_broadcast
 
 BLOCK_CHARS = 100_000
+# Blocks grow with the corpus where there would be more than so many.
+MAX_BLOCKS = 1_000_000
 # A round has at least so many slots, and more where the mix would otherwise take over MAX_ROUNDS.
 ROUND_SLOTS = 1_000
 MAX_ROUNDS = 1_000
@@ -97,16 +100,21 @@ def schedule_round(weights: list[int], placed: list[int], first: int, slots: int
 def source_plan(docs: DataFrame, weights: Mapping[str | None, float] | None = None, block_chars: int = BLOCK_CHARS,
                 temper: float = TEMPER) -> list[tuple[str | None, int, int]]:
     """Per source: its name, how many blocks it has, and its weight as a whole number."""
-    sizes = [(r["source"], r["chars"]) for r in docs.groupBy("source").agg(F.sum(n_code_points()).alias("chars"))
-             .orderBy("source").collect()]
+    sizes = {r["source"]: r["chars"] for r in docs.groupBy("source").agg(F.sum(n_code_points()).alias("chars"))
+             .orderBy("source").collect()}
     if not sizes:
         return []
     if weights is None:
-        weights = {source: max(1, chars) ** temper for source, chars in sizes}
-    elif missing := [source for source, _ in sizes if not weights.get(source, 0) > 0]:
+        weights = {source: max(1, chars) ** temper for source, chars in sizes.items()}
+    elif missing := [source for source in sizes if not weights.get(source, 0) > 0]:
         raise ValueError(f"sources without a positive weight: {missing}")
-    whole = whole_weights([weights[source] for source, _ in sizes])
-    return [(source, max(1, round(chars / block_chars)), w) for (source, chars), w in zip(sizes, whole)]
+    block_chars = max(block_chars, sum(sizes.values()) // MAX_BLOCKS)
+    blocks = {source: max(1, round(chars / block_chars)) for source, chars in sizes.items()}
+    # The mix lasts until the source with the least weight per block has been used; smaller sources come in before that.
+    full = {source for source, chars in sizes.items() if chars >= min(block_chars, max(sizes.values()))}
+    least = min(weights[source] / blocks[source] for source in full)
+    whole = whole_weights([weights[source] if source in full else max(weights[source], least) for source in sizes])
+    return [(source, blocks[source], w) for source, w in zip(sizes, whole)]
 
 
 def block_slots(plan: DataFrame, blocks: list[int], weights: list[int]) -> DataFrame:

@@ -1,14 +1,17 @@
 """Tokens, packing and mixing."""
 
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 from math import ceil
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from reqflow.llm import packing, source_mixing, token_counts
+from reqflow.llm.pieces import text_ids
 
 
 @pytest.fixture(scope="module")
@@ -26,6 +29,18 @@ def test_counts_equal_the_tokeniser(docs, texts, ids, tokenizer, common_words):
         (i, len(t.encode()), len(ids[i]), len(ids[i]) > 2048) for i, t in texts.items())
 
 
+def test_random_marks_and_symbols_keep_their_ids(tokenizer):
+    from tokenizers import Tokenizer
+
+    # Capitals whose lower-case form is longer, marks that join, spaces and symbols of many scripts.
+    rng, own = random.Random(6), Tokenizer.from_file(tokenizer)
+    signs = [*"İIıiKÅßẞΣσǅŉéÉaZ09 \t\n\u00a0\u0307\u0301\u0308\u200d,.!-_'$&<|>{}~€中あ한ไอא😀", "KAYSERİ, ", "İ", "İ."]
+    texts = ["".join(rng.choices(signs, k=rng.randrange(1, 12))) for _ in range(60_000)]
+    found = text_ids(pa.array(texts), tokenizer)
+    wrong = [t for t, ids, want in zip(texts, found, own.encode_batch(texts, add_special_tokens=False)) if ids.tolist() != want.ids]
+    assert not wrong, (len(wrong), wrong[:5])
+
+
 def test_packed_sequences_give_back_every_document(docs, ids, tokenizer):
     placed = packing.pack_documents(docs, tokenizer, 256).collect()
     packed = {r["sequence_id"]: r["ids"] for r in packing.packed_sequences(docs, tokenizer, 256).collect()}
@@ -97,6 +112,25 @@ def test_every_document_is_in_the_mix(docs, texts):
         source_mixing.source_plan(docs, {"s0": 1})
 
 
+@pytest.mark.parametrize("more", [[("two", "a made-up one")], [("two", "")], [("two", None)], [(f"s{i}", "few words") for i in range(30)]])
+def test_small_sources_do_not_repeat_the_others(spark, more):
+    rows = [(i, "one", "word " * 2000) for i in range(200)]
+    docs = spark.createDataFrame([*rows, *((1000 + i, *r) for i, r in enumerate(more))], "doc_id long, source string, text string")
+    times = Counter(r["doc_id"] for r in source_mixing.mixing_order(docs).collect())
+    assert len(times) == 200 + len(more)
+    assert all(times[i] == 1 for i in range(200))
+    assert sum(times.values()) <= 200 + 3 * len(more)
+
+
+def test_small_sources_keep_given_weights_within_a_block(spark):
+    docs = spark.createDataFrame([*((i, "one", "word " * 2000) for i in range(100)), (500, "two", "x"), (501, "three", "x")],
+                                 "doc_id long, source string, text string")
+    plan = source_mixing.source_plan(docs, {"one": 0.6, "two": 1e-9, "three": 0.4})
+    assert [(source, blocks) for source, blocks, _ in plan] == [("one", 10), ("three", 1), ("two", 1)]
+    mix = Counter(r["source"] for r in source_mixing.mix_sources(docs, {"one": 0.6, "two": 1e-9, "three": 0.4}).select("slot", "source").distinct().collect())
+    assert mix["one"] <= 11 and mix["two"] == 1 and abs(mix["three"] - 0.4 * sum(mix.values())) < 1
+
+
 def test_empty_tables(no_docs, tokenizer):
     for df in (token_counts.count_tokens(no_docs, tokenizer), packing.pack_documents(no_docs, tokenizer),
                packing.packed_sequences(no_docs, tokenizer), source_mixing.mixing_order(no_docs),
