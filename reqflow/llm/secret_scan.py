@@ -1,7 +1,8 @@
 """Secrets in texts, with false alarms removed by a random forest.
 
-Candidates are long runs of letters, digits and key characters with a digit in
-them.  Most are harmless: numbers, file names, identifiers.  A random forest
+Candidates are values that a name like "password" or "key" is set to, whatever their
+length and characters, and long runs of letters, digits and key characters with a digit
+in them.  Most are harmless: numbers, file names, identifiers.  A random forest
 trained on reviewed findings tells them apart by the candidate's length, its
 changes between kinds of characters, how much of it is made of words that other
 texts use, signs of a path, and the words before it.
@@ -16,16 +17,21 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reqflow.llm.spans import match_spans, texts_with
 from reqflow.llm.texts import staged
 
+# What a secret-like name is set to, without quotes and closing punctuation.
+_NAMES = "token|secret|passw|pwd|key|auth|credential|bearer|signature"
+SETTING = rf"(?i:(?:{_NAMES})\w{{0,20}}+[\"']?[ \t]*+[=:][ \t]*+[\"']?(?:(?:bearer|basic)[ \t]++)?)"
+SET_VALUE = r"[^\s\"']*[^\s\"',;.)]"
 # A whole run of key characters, at least 16 long, with a digit in it.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+"
+KEY_RUN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+"
+CANDIDATE = f"{SETTING}{SET_VALUE}|{KEY_RUN}"
 CHANGES = r"(?<=[0-9])(?=[^0-9])|(?<=[^0-9])(?=[0-9])|(?<=[a-z])(?=[A-Z])"
-SECRET_NAMES = r"(?i)(?:token|secret|passw|pwd|key|auth|credential|bearer|signature)"
+SECRET_NAMES = f"(?i)(?:{_NAMES})"
 CONTEXT_CHARS = 40
 # Reviewed findings that the forest is trained on, chosen by a hash of the value.
 TRAINING_ROWS = 50_000
@@ -37,13 +43,18 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     values = docs.select(F.col("doc_id").cast("long"), text.alias("text"),
                          F.regexp_extract_all(text, F.lit(CANDIDATE), 0).alias("hits")).where(F.size("hits") > 0)
-    spans = values.select("doc_id", F.explode(F.transform(
-        match_spans(F.col("text"), F.col("hits"), F.lit(CANDIDATE)),
-        lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"),
-                           F.substring(F.col("text"), F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0)) + 1,
-                                       F.least(s["start"], F.lit(CONTEXT_CHARS))).alias("before"),
-                           F.substring(F.col("text"), s["end"] + 1, F.lit(CONTEXT_CHARS)).alias("after")))).alias("s"))
-    return spans.select("doc_id", "s.*")
+
+    def without_name(span: Column) -> Column:
+        value = F.regexp_replace(span["value"], f"^{SETTING}(?={SET_VALUE})", "")
+        return F.struct((span["end"] - F.char_length(value)).alias("start"), span["end"].alias("end"), value.alias("value"))
+
+    def with_context(span: Column) -> Column:
+        before = F.substring(F.col("text"), F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(span["start"], F.lit(CONTEXT_CHARS)))
+        return F.struct(span["start"].alias("start"), span["end"].alias("end"), span["value"].alias("value"), before.alias("before"),
+                        F.substring(F.col("text"), span["end"] + 1, F.lit(CONTEXT_CHARS)).alias("after"))
+
+    spans = F.transform(match_spans(F.col("text"), F.col("hits"), F.lit(CANDIDATE)), without_name)
+    return values.select("doc_id", F.explode(F.transform(spans, with_context)).alias("s")).select("doc_id", "s.*")
 
 
 def with_features(candidates: DataFrame, docs: DataFrame) -> DataFrame:

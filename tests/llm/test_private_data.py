@@ -58,6 +58,19 @@ def test_words_around_a_single_address_go(spark):
     assert [got[5 + i] for i in range(400)] == plain
 
 
+def test_settings_of_any_length_are_candidates(spark):
+    # Invented passwords and keys.
+    texts = {'then password = "Tr0ub4dor&3xyz" was': "Tr0ub4dor&3xyz", "DB_PASSWORD=hunter2secret\n": "hunter2secret",
+             "é api_key=abcdefghijklmnopqrstuvwx, and": "abcdefghijklmnopqrstuvwx", "token: a1b2.c3d4.e5f6g7h8i9j0.": "a1b2.c3d4.e5f6g7h8i9j0",
+             "Authorization: Bearer xy12": "xy12", "{'secret_id': 'a,b'}": "a,b", "run 0123456789abcdef on": "0123456789abcdef"}
+    docs = spark.createDataFrame([*enumerate(texts), (50, "The key to it all: patience. No token there")], "doc_id int, text string")
+    found = secret_scan.find_candidates(docs).collect()
+    assert {r["doc_id"]: r["value"] for r in found} == dict(enumerate(texts.values()))
+    for r in found:
+        text = list(texts)[r["doc_id"]]
+        assert text[r["start"]:r["end"]] == r["value"] and text.startswith(r["before"] + r["value"] + r["after"])
+
+
 def test_forest_tells_secrets_from_numbers(spark):
     key = lambda i: sha256(str(i).encode()).hexdigest()[:40]
     number = lambda i: str(10**16 + i * 7919)
