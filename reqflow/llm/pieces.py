@@ -28,7 +28,9 @@ REMEMBERED_WORDS = 500_000
 
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The lower-cased words of ``texts`` in order, and how many each text has."""
-    lower = pc.replace_substring(pc.fill_null(pc.ascii_lower(texts), ""), _DOTTED_I, _LOWER_DOTTED_I)
+    lower = pc.fill_null(pc.ascii_lower(texts), "")
+    if pc.any(pc.match_substring(lower, _DOTTED_I)).as_py():
+        lower = pc.replace_substring(lower, _DOTTED_I, _LOWER_DOTTED_I)
     cut = pc.replace_substring_regex(lower, _CUT, r"\1 \2")
     lists = pc.ascii_split_whitespace(cut)
     words = lists.flatten()
