@@ -18,17 +18,17 @@ from reqflow.functions.columns import (
 )
 from reqflow.functions.json import (
     elements,
-    is_json,
     is_object,
     json_fragment,
     json_scalar,
+    json_text,
     parse_document,
-    read_texts,
+    read_json,
 )
 
 __all__ = [
     "account_type", "append_message", "blank_to_null", "code_key", "cut", "elements",
-    "format_date", "format_stamp", "full_name", "index_file_name", "is_json", "is_object", "iso_date",
-    "json_fragment", "json_scalar", "money", "parse_document", "read_texts", "short_int", "split_codes",
+    "format_date", "format_stamp", "full_name", "index_file_name", "is_object", "iso_date",
+    "json_fragment", "json_scalar", "json_text", "money", "parse_document", "read_json", "short_int", "split_codes",
     "valid_iso_date",
 ]

@@ -1,9 +1,10 @@
 """JSON access on VARIANT columns.
 
-A document is parsed once with ``try_parse_json``; every later read is a
+A document is checked and parsed once; every later read is a
 ``try_variant_get`` on the parsed value, which stays inside the JVM and
-never re-parses text.  Malformed text (cut-off bodies, single quotes,
-duplicate keys) parses to null.
+never re-parses text.  Malformed text (cut-off bodies, single quotes) gives
+null, and so does an object in a VARIANT that names a member twice.
+Numbers are read as texts, so they keep their spelling.
 """
 
 from __future__ import annotations
@@ -11,28 +12,37 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What stands before the next number outside of strings, and that number.
+_NEXT_NUMBER = (r'\G((?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)'
+                r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?![0-9.eE+-])")
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def quote_numbers(body: Column) -> Column:
+    """JSON text with every number in quotes; from a malformed number on, the text stays as it is."""
+    return F.regexp_replace(body, F.lit(_NEXT_NUMBER), F.lit('$1"$2"'))
 
-def parse_document(body: Column) -> Column:
-    """Parse JSON text into a VARIANT; null when the text is not one valid JSON value.
 
-    The parser stops after the first value, so the text is read as the first
+def json_text(body: Column) -> Column:
+    """``body`` with its numbers in quotes if it is one JSON value, of any size; else null.
+
+    A parser stops after the first value, so the text is read as the first
     element of an array with a known end: anything left over shows up as a
     further element or makes the array malformed.
     """
-    whole = F.try_parse_json(F.concat(F.lit("["), body, F.lit('\n,"end-of-document"]')))
-    parts = F.try_variant_get(whole, "$", "array<variant>")
-    return F.when(F.size(parts) == 2, parts[0])
+    end = "end-of-document"
+    parts = read_json(F.concat(F.lit("["), quote_numbers(body), F.lit(f'\n,"{end}"]')), "array<string>")
+    return F.when((F.size(parts) == 2) & (parts[1] == end), F.coalesce(parts[0], F.lit("null")))
 
 
-def is_json(body: Column) -> Column:
-    """True when the text is one JSON value, of any size; some non-standard quoting passes too."""
-    parts = F.json_array_length(F.concat(F.lit("["), body, F.lit('\n,"end-of-document"]')))
-    return F.coalesce(parts == 2, F.lit(False))
+def read_json(text: Column, schema: str, **options: str) -> Column:
+    """Read JSON of any size by ``schema``; a ``string`` or ``variant`` field takes a whole member."""
+    return F.from_json(text, schema, _STRICT | options)
 
 
-def read_texts(text: Column, schema: str) -> Column:
-    """Read JSON of any size by ``schema``, in which a ``string`` field takes a whole member as JSON text."""
-    return F.from_json(text, schema, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+def parse_document(body: Column) -> Column:
+    """Parse JSON text into one VARIANT; null when the text is not one valid JSON value or too large for it."""
+    return F.try_parse_json(json_text(body))
 
 
 def json_fragment(v: Column, path: str) -> Column:
@@ -59,7 +69,7 @@ def elements(node: Column) -> Column:
 
 
 def json_scalar(v: Column, path: str) -> Column:
-    """The scalar at ``path`` as text, exactly as read; numbers keep their JSON value.
+    """The scalar at ``path`` as text, exactly as read.
 
     Null when the path is missing, holds JSON null, or holds an object or an array.
     """

@@ -24,7 +24,7 @@ from reqflow.sources.tables import read_table
 def _parsed_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct account documents whose body is valid JSON, parsed (``doc_id``, ``v``)."""
     docs = ingest.unique_documents(ingest.answered(read_table(spark, folder, "account_docs")).select("doc_id", "body"))
-    return shred.parsed_documents(docs).where(F.col("v").isNotNull()).drop("body")
+    return shred.parsed_documents(docs).where(F.col("v").isNotNull())
 
 
 SHRED_JSON_SQL = f"""
@@ -101,7 +101,7 @@ SHRED_CHARGES_SQL = ledger_sql("$.Account.charge", [
 
 def shred_charges(spark: SparkSession, folder: str) -> DataFrame:
     """One row per charge line of each account document."""
-    return _exploded(_parsed_accounts(spark, folder), shred.charge_rows(F.col("v")), shred.CHARGE_FIELDS)
+    return _exploded(_parsed_accounts(spark, folder), shred.charge_rows(F.col("charge")), shred.CHARGE_FIELDS)
 
 
 SHRED_PAYMENTS_SQL = ledger_sql("$.Account.payment", [
@@ -116,7 +116,7 @@ SHRED_PAYMENTS_SQL = ledger_sql("$.Account.payment", [
 
 def shred_payments(spark: SparkSession, folder: str) -> DataFrame:
     """One row per payment line of each account document."""
-    return _exploded(_parsed_accounts(spark, folder), shred.payment_rows(F.col("v")), shred.PAYMENT_FIELDS)
+    return _exploded(_parsed_accounts(spark, folder), shred.payment_rows(F.col("payment")), shred.PAYMENT_FIELDS)
 
 
 SHRED_ADJUSTMENTS_SQL = ledger_sql("$.Account.adjustment", [
@@ -129,7 +129,7 @@ SHRED_ADJUSTMENTS_SQL = ledger_sql("$.Account.adjustment", [
 
 def shred_adjustments(spark: SparkSession, folder: str) -> DataFrame:
     """One row per adjustment line of each account document."""
-    return _exploded(_parsed_accounts(spark, folder), shred.adjustment_rows(F.col("v")),
+    return _exploded(_parsed_accounts(spark, folder), shred.adjustment_rows(F.col("adjustment")),
                      shred.ADJUSTMENT_FIELDS)
 
 

@@ -1,8 +1,8 @@
 """Unnesting of worklist and account documents.
 
-Each document is parsed once into a VARIANT.  The readers below build, per
-document, arrays of typed structs with ``transform``; an explode turns them
-into rows only where rows are wanted.  Keeping the per-document arrays lets
+Documents may be of any size: only their parts, such as a task or a ledger line,
+become VARIANTs.  The readers below build, per document, arrays of typed structs
+with ``transform``; an explode turns them into rows only where rows are wanted.  Keeping the per-document arrays lets
 the ingest jobs decide about a whole document (reject or keep) without a
 shuffle, and lets one materialised pass feed every output table.
 """
@@ -18,21 +18,17 @@ from reqflow.functions import (
     cut,
     elements,
     full_name,
-    is_json,
+    is_object,
     iso_date,
     json_fragment,
     json_scalar,
+    json_text,
     money,
-    parse_document,
-    read_texts,
+    read_json,
     short_int,
     valid_iso_date,
 )
 
-def _empty_variants() -> Column:
-    return F.array().cast("array<variant>")
-
-
 def _nonblank(text: Column) -> Column:
     return text.isNotNull() & (F.rtrim(text) != "")
 
@@ -41,9 +37,37 @@ def _flag(c: Column) -> Column:
     return F.coalesce(c, F.lit(False))
 
 
+LEDGERS = ("charge", "payment", "adjustment")
+
+
+def _account_schema(ledger_type: str) -> str:
+    ledgers = ", ".join(f"{ledger}:{ledger_type}" for ledger in LEDGERS)
+    return (f"struct<Patient:variant, Account:struct<accountNumber:variant, facilityCode:variant, meta:variant, summary:variant, {ledgers}>, "
+            "unread:string>")
+
+
 def parsed_documents(docs: DataFrame) -> DataFrame:
-    """``docs(doc_id, body)`` plus ``v``, the parsed body (null when malformed)."""
-    return docs.withColumn("v", parse_document(F.col("body")))
+    """Account documents, parsed: their columns without ``body``, then ``v`` and one array of VARIANTs for each ledger.
+
+    ``v`` has the patient and the account without its ledgers, and is null when
+    the body is malformed.  The ledgers ``charge``, ``payment`` and ``adjustment``
+    may have any number of lines; a single object is one line.
+    """
+    keep = [c for c in docs.columns if c != "body"]
+    texts = docs.select(*keep, json_text(F.col("body")).alias("text"))
+    read_as = lambda ledger_type: read_json(F.col("text"), _account_schema(ledger_type), columnNameOfCorruptRecord="unread")
+    read = texts.select(*keep, "text", read_as("array<variant>").alias("d"))
+    # ``unread`` is set for a single object as a ledger, for a patient or account of another kind, and for members named twice.
+    twice = read_as("string")["unread"].isNotNull() & F.try_parse_json("text").isNull()
+    malformed = F.col("text").isNull() | F.col("d.unread").isNotNull() & twice
+    account = F.struct(*[F.col(f"d.Account.{name}").alias(name) for name in ("accountNumber", "facilityCode", "meta", "summary")])
+    head = F.to_variant_object(F.struct(F.col("d.Patient").alias("Patient"), account.alias("Account")))
+
+    def lines(ledger: str) -> Column:
+        single = F.filter(F.array(F.try_parse_json(F.get_json_object("text", f"$.Account.{ledger}"))), is_object)
+        return F.coalesce(F.col(f"d.Account.{ledger}"), single).alias(ledger)
+
+    return read.select(*keep, F.when(~malformed, head).alias("v"), *[lines(ledger) for ledger in LEDGERS])
 
 
 # ---------------------------------------------------------------- JSON unnesting
@@ -99,8 +123,8 @@ _GROUP = "struct<partOf:string,task:array<string>>"
 
 def _read_groups(body: Column, group: str) -> Column:
     """Read an array of groups, or one group; elements that are no objects become null."""
-    one_by_one = F.transform(read_texts(body, "array<string>"), lambda g: read_texts(g, group))
-    return F.coalesce(read_texts(body, f"array<{group}>"), one_by_one)
+    one_by_one = F.transform(read_json(body, "array<string>"), lambda g: read_json(g, group))
+    return F.coalesce(read_json(body, f"array<{group}>"), one_by_one)
 
 
 def _parsed_groups(groups: Column, lone: Column) -> Column:
@@ -141,16 +165,15 @@ def worklist_reject_reason(valid: Column, tasks: Column) -> Column:
 def worklist_documents(docs: DataFrame) -> DataFrame:
     """One row per worklist document: ``doc_id``, ``tasks`` array and ``reject_reason``.
 
-    A body is malformed when it is not one valid JSON value, or when a task
-    names a member twice.  Bodies of any size take the same route.
+    A body is malformed when it is not one valid JSON value, or when an object in
+    a task names a member twice.  Bodies of any size take the same route.
     """
     keep = [c for c in docs.columns if c != "body"]
-    body, groups = F.col("body"), F.col("groups")
-    read = docs.select(*keep, "body", is_json(body).alias("whole"), _read_groups(body, _GROUP).alias("groups"))
-    # Single-quoted text passes the first check but gives no groups; a valid document that is a scalar gives none either.
-    whole = F.col("whole") & (groups.isNotNull() | F.try_parse_json(body).isNotNull())
-    lone = F.when(F.exists(groups, lambda g: g["task"].isNull()), _read_groups(body, "struct<task:string>"))
-    split = read.select(*keep, whole.alias("whole"), "groups", lone.alias("lone"))
+    text, groups = F.col("text"), F.col("groups")
+    texts = docs.select(*keep, json_text(F.col("body")).alias("text"))
+    read = texts.select(*keep, "text", _read_groups(text, _GROUP).alias("groups"))
+    lone = F.when(F.exists(groups, lambda g: g["task"].isNull()), _read_groups(text, "struct<task:string>"))
+    split = read.select(*keep, text.isNotNull().alias("whole"), "groups", lone.alias("lone"))
     grouped = split.select(*keep, "whole", _parsed_groups(groups, F.col("lone")).alias("groups"))
     unclear = F.exists("groups", lambda g: F.exists(g["tasks"], lambda t: _flag(t["is_object"]) & t["v"].isNull()))
     tasks = grouped.select(*keep, (F.col("whole") & ~unclear).alias("valid"), _group_tasks(F.col("groups")).alias("tasks"))
@@ -227,9 +250,8 @@ def _date(text: Column) -> tuple[Column, Column]:
     return iso_date(text), _nonblank(text) & ~_flag(valid_iso_date(text))
 
 
-def _rows(node: Column, paths: dict[str, str], build) -> Column:
-    """Typed rows of the elements at ``node``: raw texts first, then ``build(texts, pos)``."""
-    lines = F.coalesce(elements(node), _empty_variants())
+def _rows(lines: Column, paths: dict[str, str], build) -> Column:
+    """Typed rows of ledger lines: raw texts first, then ``build(texts, pos)``."""
     raw = F.transform(lines, lambda e, i: F.struct(i.cast("int").alias("pos"), _texts(e, paths).alias("t")))
     return F.transform(raw, lambda r: build(r["t"], r["pos"]))
 
@@ -242,7 +264,7 @@ def _parts(node: Column) -> Column:
 
 def summary_rows(v: Column) -> Column:
     """Summary rows of a document: every pairing of a patient part with a payer part."""
-    summaries = F.coalesce(elements(json_fragment(v, "$.Account.summary")), _empty_variants())
+    summaries = F.coalesce(elements(json_fragment(v, "$.Account.summary")), F.array().cast("array<variant>"))
     top = {"charged": "$.charged.value", "paid": "$.paid.value", "adjusted": "$.contractualAdjustment.value"}
 
     def read_summary(s: Column) -> Column:
@@ -282,7 +304,7 @@ PAYMENT_PATHS = {"desc": "$.type", "date": "$.date", "remit": "$.remittanceCode"
 ADJUSTMENT_PATHS = {"desc": "$.type", "date": "$.date", "plan": "$.payerPlan.display", "amount": "$.amount.value"}
 
 
-def charge_rows(v: Column) -> Column:
+def charge_rows(lines: Column) -> Column:
     def build(t: Column, pos: Column) -> Column:
         posted, bad_d = _date(t["date"])
         units = short_int(t["units"])
@@ -297,10 +319,10 @@ def charge_rows(v: Column) -> Column:
             amount.alias("charge_amt"),
             (bad_d | bad_a | (_nonblank(t["units"]) & units.isNull())).alias("bad"),
         )
-    return _rows(json_fragment(v, "$.Account.charge"), CHARGE_PATHS, build)
+    return _rows(lines, CHARGE_PATHS, build)
 
 
-def payment_rows(v: Column) -> Column:
+def payment_rows(lines: Column) -> Column:
     def build(t: Column, pos: Column) -> Column:
         posted, bad_d = _date(t["date"])
         amount, bad_a = _amount(t["amount"])
@@ -314,10 +336,10 @@ def payment_rows(v: Column) -> Column:
             amount.alias("payment_amt"),
             (bad_d | bad_a).alias("bad"),
         )
-    return _rows(json_fragment(v, "$.Account.payment"), PAYMENT_PATHS, build)
+    return _rows(lines, PAYMENT_PATHS, build)
 
 
-def adjustment_rows(v: Column) -> Column:
+def adjustment_rows(lines: Column) -> Column:
     def build(t: Column, pos: Column) -> Column:
         posted, bad_d = _date(t["date"])
         amount, bad_a = _amount(t["amount"])
@@ -329,7 +351,7 @@ def adjustment_rows(v: Column) -> Column:
             amount.alias("adjustment_amt"),
             (bad_d | bad_a).alias("bad"),
         )
-    return _rows(json_fragment(v, "$.Account.adjustment"), ADJUSTMENT_PATHS, build)
+    return _rows(lines, ADJUSTMENT_PATHS, build)
 
 
 SUMMARY_FIELDS = ["charge_amt", "paid_amt", "adjustment_amt", "patient_paid_amt", "payer_paid_amt"]
@@ -351,7 +373,7 @@ def account_documents(parsed: DataFrame) -> DataFrame:
     addr = elements(json_fragment(v, "$.Patient.address"))
     dob_text = json_scalar(v, "$.Patient.dateOfBirth")
     base = parsed.select(
-        "doc_id", "v",
+        "doc_id", "v", *LEDGERS,
         F.coalesce(F.size(addr), F.lit(0)).alias("n_addr"),
         *header_columns(v, F.get(addr, 0)),
         (_nonblank(dob_text) & ~_flag(valid_iso_date(dob_text))).alias("_bad_dob"),
@@ -371,14 +393,13 @@ def account_documents(parsed: DataFrame) -> DataFrame:
         header_reason.alias("_header_reason"),
     ).withColumn("gated", F.col("_header_reason").isNull() & complete)
     gated = F.col("gated")
-    sizes = [F.coalesce(F.size(elements(json_fragment(v, f"$.Account.{k}"))), F.lit(0)).cast("int").alias(name)
-             for k, name in (("charge", "n_charges"), ("payment", "n_payments"), ("adjustment", "n_adjustments"))]
+    sizes = [F.size(ledger).alias(f"n_{ledger}s") for ledger in LEDGERS]
     staged = staged.select(
         "doc_id", *HEADER_COLUMNS, "n_addr", "gated", "_header_reason", *sizes,
         F.when(gated, summary_rows(v)).alias("summary"),
-        F.when(gated, charge_rows(v)).alias("charges"),
-        F.when(gated, payment_rows(v)).alias("payments"),
-        F.when(gated, adjustment_rows(v)).alias("adjustments"),
+        F.when(gated, charge_rows(F.col("charge"))).alias("charges"),
+        F.when(gated, payment_rows(F.col("payment"))).alias("payments"),
+        F.when(gated, adjustment_rows(F.col("adjustment"))).alias("adjustments"),
     )
 
     def any_bad(c: str) -> Column:
@@ -417,5 +438,5 @@ def explode_exception_types(exceptions: DataFrame) -> DataFrame:
 __all__ = [
     "account_documents", "adjustment_rows", "charge_rows", "explode_exception_types", "explode_rows",
     "header_columns", "parsed_documents", "payment_rows", "shred_account", "shred_addresses",
-    "shred_json", "shred_worklist", "summary_rows", "worklist_documents", "worklist_tasks",
+    "shred_json", "shred_worklist", "summary_rows", "worklist_documents",
 ]

@@ -107,3 +107,15 @@ def test_malformed_json_parses_to_null(spark):
     df = spark.createDataFrame(bodies, "body string")
     got = [r["v"] for r in df.select(parse_document(F.col("body")).isNull().alias("v")).collect()]
     assert got == [True, True, True, False]
+
+
+def test_numbers_keep_their_spelling(spark):
+    long = "x1-2 " * 100_000
+    numbers = ["1.50", "1e3", "-0.0", "12345678901234567890123456789012345678901", "7E-2", "0"]
+    body = f'{{"text 5": "{long}\\\\\\" -7", "n": [{", ".join(numbers)}], "b": [true, null]}}'
+    v = spark.createDataFrame([(body,)], "body string").select(parse_document(F.col("body")).alias("v"))
+    row = v.select(F.try_variant_get("v", "$['text 5']", "string").alias("t"), json_scalar(F.col("v"), "$.b[0]").alias("b"),
+                   *[json_scalar(F.col("v"), f"$.n[{i}]").alias(f"n{i}") for i in range(len(numbers))]).first()
+    assert row["t"] == long + '\\" -7' and row["b"] == "true" and list(row)[2:] == numbers
+    wrong = [("[01]",), ("[1.]",), ("[1, 2e]",), ("[-]",), ("[+1]",), ("[1 2]",), ("[NaN]",)]
+    assert all(r[0] for r in spark.createDataFrame(wrong, "body string").select(parse_document(F.col("body")).isNull()).collect())

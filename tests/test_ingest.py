@@ -59,7 +59,8 @@ def test_worklist_shapes(spark):
 
 def test_only_one_json_value_is_a_document(spark):
     good = json.dumps(group(task("R1")))
-    bodies = [good, f" {good}\n", f"{good} xyz", good + "}", f"{good} {good}", f"{good},{good}", f'{good}, "end-of-document"', "", " "]
+    bodies = [good, f" {good}\n", f"{good} xyz", good + "}", f"{good} {good}", f"{good},{good}", f'{good}, "end-of-document"',
+              f"{good},{good}]", f"{good}]", "", " "]
     batch = ingest_worklist(worklist_df(spark, [(f"d{i}", b) for i, b in enumerate(bodies)]), CTX)
     assert batch.tasks.count() == 2
     assert {r.doc_id for r in batch.rejects.collect()} == {f"d{i}" for i in range(2, len(bodies))}
@@ -207,6 +208,30 @@ def test_worklist_documents_of_any_size_load(spark):
     assert got["large"]["last"] == got["small"]["last"] and got["small"]["last"]["request_type"] == "CHRTY"
 
 
+def test_account_documents_of_any_size_load(spark):
+    """One document above 128 MiB, made up of charges with long notes, and the same document with short ones."""
+    line = json.dumps(charge(amount="@", units=2)).replace('"@"', "1.50")[:-1] + ', "note": "'
+    whole = json.dumps(account(charges="@", payments=[], adjustment={"type": "A", "amount": {"value": 2}}))
+    start, end = whole.split('"@"')
+    sizes = spark.createDataFrame([("large", 1_000_000), ("small", 1)], "doc_id string, size int")
+    lines = F.array_join(F.array_repeat(F.concat(F.lit(line), F.repeat(F.lit("x"), F.col("size")), F.lit('"}')), 140), ",")
+    docs = sizes.select("doc_id", F.concat(F.lit(start + "["), lines, F.lit("]" + end)).alias("body"))
+    read = shred.account_documents(shred.parsed_documents(docs)).select("*", F.size("charges").alias("n")).drop("doc_id").collect()
+    assert read[0] == read[1] and read[0]["n"] == 140 and read[0]["reject_reason"] is None
+    assert read[0]["charges"][139]["charge_amt"] == Decimal("1.50") and read[0]["n_adjustments"] == 1
+
+
+def test_account_bodies_that_are_not_one_json_value_are_rejected(spark):
+    good = json.dumps(account())
+    bodies = {"plain": good, "scalars": '{"Patient": 5, "Account": 7}', "array": "[1]", "null": "null", "lone": '{"Account": {"charge": {"a": 1}}}',
+              "two": f"{good},{good}]", "bracket": f"{good}]", "cut": good[:-1], "text": f"{good} x",
+              "twice": '{"Account": {"summary": {"paid": 1, "paid": 2}}, "Patient": {"mrn": 1}}', "lone twice": '{"Patient": {"a": 1, "a": 2}, "Account": {"charge": {}}}'}
+    parsed = shred.parsed_documents(spark.createDataFrame(list(bodies.items()), "doc_id string, body string"))
+    got = {r["doc_id"]: tuple(r)[1:] for r in parsed.select("doc_id", F.col("v").isNotNull(), F.size("charge")).collect()}
+    assert {k for k, (valid, _) in got.items() if valid} == {"plain", "scalars", "array", "null", "lone"}
+    assert got["lone"][1] == 1 and got["scalars"][1] == 0
+
+
 def test_worklist_bodies_that_are_not_one_json_value_are_rejected(spark):
     task = '{"task": {"focus": {"reference": "R1"}}}'
     bodies = {"plain": task, "spaced": f"\n {task} \n", "text after": task + " xyz", "brace after": task + "}",
