@@ -12,9 +12,9 @@ import argparse
 import inspect
 import sys
 
-from reqflow.jobs import accounts, cycle, fulfilment, worklist
+from reqflow.jobs import accounts, cycle, followup, fulfilment, worklist
 
-_MODULES = (worklist, accounts, fulfilment, cycle)
+_MODULES = (worklist, accounts, fulfilment, followup, cycle)
 
 
 def available_jobs() -> dict:

@@ -24,6 +24,7 @@ class RunContext:
     target_folder: str = "/share/outbound"
     performer_code: str = "U100"
     first_id: int = 1
+    worklist_types: tuple[str, ...] = ("CHRTY", "CSUCF")
     exception_types: tuple[str, ...] = field(default=("CHRTY", "CSUCF"))
 
 

@@ -71,26 +71,36 @@ def join_exception_facilities(worklist: DataFrame, exceptions: DataFrame) -> Dat
 _TASK_KEY = [("facility_code", "facility_code"), ("account_no", "account_number"), ("mrn", "mrn")]
 
 
-def unmatched_worklist(worklist: DataFrame, requests: DataFrame) -> DataFrame:
+# Tasks with one key beyond which that key is looked up apart from the join.
+HOT_KEY_TASKS = 100_000
+
+
+def unmatched_worklist(worklist: DataFrame, requests: DataFrame, hot_tasks: int = HOT_KEY_TASKS) -> DataFrame:
     """Finished tasks with no request on facility, account, MRN and request date.
 
     Strings compare ignoring case and trailing spaces; a null key matches
-    nothing.  Tasks with a null key are kept without entering the join, so a
-    large group of null keys never lands in one shuffle partition; request
-    keys are made distinct map-side first, which also gives the join its
-    partitioning.
+    nothing.  Keys that very many tasks share, such as a blank account, are
+    looked up once each.  Tasks with such a key or a null in it are dealt to
+    all tasks of the join, where they match nothing.
     """
-    done = worklist.where(finished(F.col("status_code")))
-    keyed = done.withColumns({f"_k{i}": code_key(F.col(t)) for i, (t, _) in enumerate(_TASK_KEY)}) \
-                .withColumn("_k3", F.col("req_date"))
-    key_cols = ["_k0", "_k1", "_k2", "_k3"]
+    keys = ["_k0", "_k1", "_k2", "_k3"]
+
+    def keyed(df: DataFrame, side: int) -> DataFrame:
+        return df.withColumns({f"_k{i}": code_key(F.col(pair[side])) for i, pair in enumerate(_TASK_KEY)} | {"_k3": F.col("req_date")})
+
+    done = keyed(worklist.where(finished(F.col("status_code"))), 0)
+    asked = keyed(requests.select("facility_code", "account_number", "mrn", "req_date"), 1).select(*keys).dropna()
+    # Of any number of tasks, only one in ``hot_tasks`` can bring a hot key, so these fit a broadcast.
+    hot = F.broadcast(done.groupBy(*keys).count().where(F.col("count") > hot_tasks).select(*keys).dropna())
+    found = asked.join(hot, keys, "left_semi").distinct().withColumn("_found", F.lit(True))
+    hot = hot.withColumn("_hot", F.lit(True)).join(found, keys, "left")
+    marked = done.join(F.broadcast(hot), keys, "left").where(F.col("_found").isNull())
     has_key = F.lit(True)
-    for k in key_cols:
+    for k in keys:
         has_key = has_key & F.col(k).isNotNull()
-    req_keys = requests.select(*[code_key(F.col(r)).alias(f"_k{i}") for i, (_, r) in enumerate(_TASK_KEY)],
-                               F.col("req_date").alias("_k3")).dropna().distinct()
-    joined = keyed.where(has_key).join(req_keys, key_cols, "left_anti")
-    return joined.unionByName(keyed.where(~has_key)).drop(*key_cols)
+    apart = F.when(has_key & F.col("_hot").isNull(), 0).otherwise(1 + F.pmod(F.xxhash64("worklist_id"), F.lit(10_000)))
+    return (marked.withColumn("_apart", apart.cast("int")).join(asked.withColumn("_apart", F.lit(0)), [*keys, "_apart"], "left_anti")
+            .select(*worklist.columns))
 
 
 def status_feed(requests: DataFrame, worklist: DataFrame) -> DataFrame:

@@ -37,6 +37,7 @@ class WorklistBatch:
     tasks: DataFrame
     rejects: DataFrame
     doc_ids: DataFrame
+    results: DataFrame
 
 
 @dataclass
@@ -72,7 +73,9 @@ def ingest_worklist(docs: DataFrame, ctx: RunContext, first_id: int | None = Non
     kept = staged.where(F.col("reject_reason").isNull())
     numbered = number_sorted(kept, "worklist_id", start)
     tasks = rules.dismiss_bad_debt(rules.apply_defaults(numbered, ctx.run_date, ctx.user))
-    return WorklistBatch(tasks.select(*WORKLIST_COLUMNS), _rejects(staged, "worklist"), staged.select("doc_id").distinct())
+    results = staged.groupBy("doc_id").agg(F.first("reject_reason").alias("reject_reason"),
+                                           F.count_if(F.col("reject_reason").isNull()).alias("tasks"))
+    return WorklistBatch(tasks.select(*WORKLIST_COLUMNS), _rejects(staged, "worklist"), staged.select("doc_id").distinct(), results)
 
 
 def answered(account_docs: DataFrame) -> DataFrame:

@@ -72,18 +72,3 @@ def fulfil_pending(store: Store, batch: str, ctx: RunContext, facility_map: Data
             }, formats={"index_text": "text", "report_records": "json"})
         except Conflict:
             continue
-
-
-def compact_buckets(store: Store, name: str, batch: str, key: str = "req_id", size: int = REQUEST_BUCKET_IDS,
-                    min_folders: int = 2) -> list[int]:
-    """Merge the folders of every bucket of ``name`` that has ``min_folders`` or more into one.
-
-    Appends add one folder per bucket per batch; compaction rewrites only the
-    buckets that have gathered several, as a new version, so readers list
-    fewer folders.  Returns the compacted buckets.
-    """
-    crowded = sorted(k for k, n in store.bucket_folder_counts(name).items() if n >= min_folders)
-    if crowded:
-        rows = with_bucket(store.read_buckets(name, crowded), key, size)
-        store.commit(batch, bucketed={name: ("replace", rows)}, meta={"touched": {name: crowded}})
-    return crowded

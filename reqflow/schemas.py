@@ -101,6 +101,29 @@ ACCOUNT_DOCS = T.StructType([
     _s("error"),
 ])
 
+# Calls of the two services with their replies.
+WORKLIST_CALLS = T.StructType([
+    _f("call_id", LONG, False),
+    _s("request_type"),
+    _f("called_at", T.TimestampType()),
+    _f("http_status", T.IntegerType()),
+    _s("doc_id"),
+    _s("error"),
+])
+
+CHECKOUT_CALLS = T.StructType([
+    _s("doc_id", nullable=False),
+    _f("worklist_id", LONG),
+])
+
+CHECKOUT_ANSWERS = T.StructType([
+    _f("worklist_id", LONG, False),
+    _f("received_at", T.TimestampType()),
+    _f("http_status", T.IntegerType()),
+    _s("body"),
+    _s("error"),
+])
+
 STEP_FAILURES = T.StructType([
     _f("req_id", LONG),
     _s("failed_step"),
@@ -167,6 +190,9 @@ TABLES = {
     "template_files": TEMPLATE_FILES,
     "worklist_docs": WORKLIST_DOCS,
     "account_docs": ACCOUNT_DOCS,
+    "worklist_calls": WORKLIST_CALLS,
+    "checkout_calls": CHECKOUT_CALLS,
+    "checkout_answers": CHECKOUT_ANSWERS,
     "step_failures": STEP_FAILURES,
     "code_updates": CODE_UPDATES,
     "summary": SUMMARY,
