@@ -23,7 +23,7 @@ _DOTTED_I, _LOWER_DOTTED_I = "\u0130", "i\u0307"
 _CUT = r"(\pL)([!-@\[-`{-~])"
 _PLAIN = re.compile(r"[a-zß-öø-ÿ]+")
 # Words whose ids a worker remembers: the first it meets, which are mostly the frequent ones.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 
 
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
