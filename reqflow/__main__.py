@@ -12,9 +12,9 @@ import argparse
 import inspect
 import sys
 
-from reqflow.jobs import accounts, cycle, followup, fulfilment, worklist
+from reqflow.jobs import accounts, cycle, followup, fulfilment, records, worklist
 
-_MODULES = (worklist, accounts, fulfilment, followup, cycle)
+_MODULES = (worklist, accounts, fulfilment, followup, records, cycle)
 
 
 def available_jobs() -> dict:

@@ -28,10 +28,3 @@ def seeded_store(spark: SparkSession, run_name: str, folder: str, *names: str) -
         bucketed["request_store"] = ("rewrite", with_bucket(read_table(spark, folder, "request_store")))
     store.commit("seed", replaces=flat, bucketed=bucketed)
     return store
-
-
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as a table and read back, so that filters on its results don't compute them again."""
-    path = work_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)

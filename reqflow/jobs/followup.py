@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from reqflow.context import DEFAULT_CONTEXT as CTX
 from reqflow.functions import code_key
-from reqflow.jobs.common import load, saved, seeded_store
+from reqflow.jobs.common import load, seeded_store
 from reqflow.operators import export, followup, queue
 from reqflow.operators.lookups import checkout_payloads
 from reqflow.plans.ingest import read_accounts
 from reqflow.plans.refresh import refresh_worklists as refresh_plan
 from reqflow.plans.versions import commit_request_version
 from reqflow.schemas import WORKLIST
+from reqflow.sources.tables import saved
 
 
 def refresh_worklists(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reqflow.schemas import TABLES
+from reqflow.session import work_folder
 
 
 def table_path(folder: str, name: str) -> str:
@@ -31,6 +32,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return scan_table(spark, table_path(folder, name), TABLES.get(name))
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a table and read back, so that later steps don't compute it again."""
+    path = work_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "append") -> None:
     """Write rows to the table at ``path``: ``append`` adds rows (creating the table when
     absent), ``overwrite`` makes the given rows the whole table.
