@@ -1,8 +1,11 @@
 """Personal data and secrets.  All addresses, numbers and keys are invented."""
 
 import re
+from collections import defaultdict
 from hashlib import sha256
 
+import regex
+
 from reqflow.llm import personal_data, secret_scan
 
 KINDS = {
@@ -58,6 +61,41 @@ def test_words_around_a_single_address_go(spark):
     assert [got[5 + i] for i in range(400)] == plain
 
 
+def plain_revealing_words(texts):
+    """Words that only stand near one value, found text by text."""
+    places, having = defaultdict(set), defaultdict(set)
+    for text in set(texts):
+        for word in set(regex.split(r"[^\p{L}]+", text.lower())):
+            having[word].add(text)
+        for kind, pattern in KINDS.items():
+            for m in re.finditer(pattern, text):
+                if valid(kind, m.group()):
+                    before, after = text[max(0, m.start() - 101):m.start()], text[m.end():m.end() + 101]
+                    before = regex.sub(r"^\p{L}+", "", before) if len(before) == 101 else before
+                    after = regex.sub(r"(?<!\p{L})\p{L}+$", "", after) if len(after) == 101 else after
+                    places[m.group()].add(before + " " + after)
+    found = set()
+    for windows in places.values():
+        for word in {w for window in windows for w in regex.split(r"[^\p{L}]+", window.lower())} - {""}:
+            n = sum(word in regex.split(r"[^\p{L}]+", window.lower()) for window in windows)
+            if (max(len(having[word]), n) + 0.5) * (len(windows) + 0.5) / n**2 <= 2**1.3:
+                found.add(word)
+    return found
+
+
+def test_marked_words_equal_plain_ones(spark, docs, texts):
+    extra = [f"{'abcdefghij'[i % 10] * 4} met Zorblatt{'x' * (i % 4)} at 10.1.{i % 4}.1 on {'klmnop'[i % 6] * 5}\nbut not {'qrst'[i % 4] * 3}" for i in range(40)]
+    # Repeated rows and rows without an id.
+    more = spark.createDataFrame([*((900 + i // 2, t) for i, t in enumerate(extra)), (900, extra[0]), (None, extra[0]), (None, None)], "doc_id long, text string")
+    every = docs.select("doc_id", "text").unionByName(more)
+    words = plain_revealing_words([*texts.values(), *extra, ""])
+    rows = personal_data.find_personal_data(every).join(every.selectExpr("coalesce(text, '') as text").selectExpr("xxhash64(text) as text_key", "text").distinct(), "text_key").collect()
+    assert len(rows) == every.count() and "zorblattx" in {s["value"].lower() for r in rows for s in r["term"]}
+    for r in rows:
+        runs = [(m.start(), m.end()) for m in regex.finditer(r"\p{L}+", r["text"]) if m.group().lower() in words]
+        assert [(s["start"], s["end"]) for s in r["term"]] == runs
+
+
 def test_settings_of_any_length_are_candidates(spark):
     # Invented passwords and keys.
     texts = {'then password = "Tr0ub4dor&3xyz" was': "Tr0ub4dor&3xyz", "DB_PASSWORD=hunter2secret\n": "hunter2secret",
