@@ -36,7 +36,10 @@ def packing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     That order is the one in which the mixing stage wrote its files and their rows.
     """
-    place = F.struct(F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    # Names don't sort by the number of the task that wrote the file once there are over 99,999 tasks.
+    name = F.col("_metadata.file_name")
+    place = F.struct(F.regexp_extract(name, r"^part-(\d+)", 1).cast("long").alias("task"), name.alias("file"),
+                     F.col("_metadata.row_index").alias("row"))
     order = free_name(docs, "mix_order")
     return packing.pack_documents(docs.withColumn(order, place), tokenizer_path(), order=order)
 
