@@ -71,16 +71,24 @@ def _page_caller(fetch: WorklistFetch):
     return call
 
 
-def fetch_worklist_pages(request_types: DataFrame, fetch: WorklistFetch) -> DataFrame:
+def fetch_worklist_pages(request_types: DataFrame, fetch: WorklistFetch, attempts: int = 3) -> DataFrame:
     """Fetch every page of the worklist of each request type.
 
     The first page of each type says how many pages there are; the other
     pages are then fanned out as rows and fetched in parallel, so a type with
-    many pages never sits in one task.
+    many pages never sits in one task.  Without its first page a type would
+    look complete, so a failed one is asked for up to ``attempts`` times.  Calls
+    that still fail are rows without a body.
     """
-    first = request_types.select("request_type", F.lit(0).alias("page")).mapInPandas(_page_caller(fetch), PAGE_SCHEMA)
-    first = first.checkpoint(eager=True)
+    def ask(calls: DataFrame) -> DataFrame:
+        return calls.select("request_type", "page").mapInPandas(_page_caller(fetch), PAGE_SCHEMA).checkpoint(eager=True)
+
+    first = ask(request_types.withColumn("page", F.lit(0)))
+    for _ in range(attempts - 1):
+        failed = first.where(F.col("pages").isNull())
+        if failed.isEmpty():
+            break
+        first = first.where(F.col("pages").isNotNull()).unionByName(ask(failed))
     rest = first.where(F.col("pages") > 1).select(
         "request_type", F.explode(F.sequence(F.lit(1), F.col("pages") - 1)).alias("page"))
-    rest = rest.repartition("request_type", "page").mapInPandas(_page_caller(fetch), PAGE_SCHEMA)
-    return first.unionByName(rest)
+    return first.unionByName(ask(rest.repartition("request_type", "page")))

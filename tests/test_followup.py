@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import os
 import time
 from decimal import Decimal
 
@@ -135,6 +136,22 @@ def test_every_worklist_call_has_an_outcome(spark, scratch):
     assert [r["call_id"] for r in store.read("failed_worklist_calls").orderBy("call_id").collect()] == [5, 8]
 
 
+def test_a_failed_first_page_is_asked_for_again(spark, scratch):
+    from reqflow.sources.service import fetch_worklist_pages
+
+    def fetch(kind, page):
+        if kind == "down" or (kind == "late" and not os.path.exists(f"{scratch}/asked")):
+            open(f"{scratch}/asked", "a").close()
+            raise OSError("no reply")
+        return 200, f"{kind}-{page}", 3, None
+
+    pages = fetch_worklist_pages(spark.createDataFrame([("late",)], "request_type string"), fetch)
+    assert rows(pages.select("page", "body", "error"), "page") == [(i, f"late-{i}", None) for i in range(3)]
+    pages = fetch_worklist_pages(spark.createDataFrame([("down",), ("up",)], "request_type string"), fetch)
+    assert rows(pages.select("request_type", "page", "body", "error"), "request_type", "page") == [
+        ("down", 0, None, "OSError: no reply"), *(("up", i, f"up-{i}", None) for i in range(3))]
+
+
 def test_unmatched_tasks_and_the_feed(spark):
     tasks = spark.createDataFrame([
         task(1, status=3), task(2, status=4, facility="f001 ", account="a1"), task(3, status=3, account="A9"), task(4, status=1, account="A9"),
