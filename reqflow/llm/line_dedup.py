@@ -6,9 +6,10 @@ the document with the largest id that has them.
 
 The distinct keys to drop are kept as hashes in shards.  Each shard is a
 minimal perfect hash with compact arrays of fingerprints, document counts and
-the largest ids, stored in the shared work folder.  Tasks look up the lines of
-their documents in these arrays, one shard at a time, so texts and lines are
-never shuffled and memory does not grow with the number of keys.
+the largest ids, stored in the shared work folder.  Documents look up their line
+hashes in these arrays.  The hashes travel to the shards, not the shards to the
+documents, so the work grows in proportion to the text, and a task holds a few
+shards however many keys there are.
 
 Null and empty texts are one empty line.  Rows count as documents, so a
 repeated row adds to a key's count; rows that share the largest id all keep the
@@ -17,7 +18,7 @@ line.  A null id counts as smaller than all others.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -27,15 +28,13 @@ from pyarrow.fs import FileType
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reqflow.llm.texts import map_text, staged, text_bytes
+from reqflow.llm.texts import free_name, map_text, staged, text_bytes
 from reqflow.session import work_folder
 from reqflow.sources.landing import open_file_system
 
 MIN_CHARS = 20
 MIN_DOCUMENTS = 3
 SHARD_KEYS = 1 << 18
-# Texts that one round of look-ups takes together: each round reads every shard that its lines need once.
-LOOKUP_BYTES = 32 << 20
 _SPACE = b" \t\n\x0b\x0c\r"
 _NO_ID = -(1 << 63)
 _LEVELS = 40
@@ -93,7 +92,7 @@ def _build_shard(rows: pd.DataFrame) -> pd.DataFrame:
     keys = rows["line"].to_numpy(np.int64).view(np.uint64)
     levels = perfect_hash(keys)
     place = np.argsort(positions(levels, keys))
-    arrays = {"fingerprints": keys.view(np.int64), "documents": rows["documents"].to_numpy(np.int64),
+    arrays = {"fingerprints": keys.view(np.int64), "documents": rows["documents"].clip(upper=255).to_numpy(np.uint8),
               "largest": rows["largest"].to_numpy(np.int64)}
     return pd.DataFrame({
         "shard": [int(rows["shard"].iloc[0])],
@@ -116,27 +115,25 @@ def _load_shard(folder: str, shard: int) -> tuple[list[np.ndarray], np.ndarray,
     sizes = np.frombuffer(row["sizes"], np.int64)
     slots = np.unpackbits(np.frombuffer(row["slots"], np.uint8), count=int(sizes.sum())).astype(bool)
     return (np.split(slots, np.cumsum(sizes)[:-1]), np.frombuffer(row["fingerprints"], np.uint64),
-            np.frombuffer(row["documents"], np.int64), np.frombuffer(row["largest"], np.int64))
+            np.frombuffer(row["documents"], np.uint8), np.frombuffer(row["largest"], np.int64))
 
 
-def _shared_lines(docs: DataFrame) -> DataFrame:
-    """Per key found in enough documents: the number of documents and the largest id."""
+def _document_lines(docs: DataFrame) -> DataFrame:
+    """The different line keys of each row, with its id."""
 
-    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        documents, largest = Counter(), {}
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), text_bytes(batch)):
-            doc_id = _NO_ID if doc_id is None else doc_id
-            for key in set(line_keys(text)) - {0}:
-                documents[key] += 1
-                largest[key] = max(largest.get(key, _NO_ID), doc_id)
+    def keys(batch: pa.RecordBatch) -> pa.RecordBatch:
+        own = [set(line_keys(text)) - {0} for text in text_bytes(batch)]
+        counts = [len(k) for k in own]
+        flat = np.fromiter((k for line in own for k in line), np.uint64, sum(counts))
         return pa.RecordBatch.from_pydict({
-            "line": pa.array(np.array(list(documents), np.uint64).view(np.int64)),
-            "documents": pa.array(list(documents.values()), pa.int64()),
-            "largest": pa.array([largest[k] for k in documents], pa.int64())})
+            "owner": pa.array(np.repeat(np.array(batch.column("owner"), np.int64), counts)),
+            "line": pa.array(flat.view(np.int64))})
 
-    counted = map_text(docs.select(F.col("doc_id").cast("long"), "text"), count, "line long, documents long, largest long")
-    return (counted.groupBy("line").agg(F.sum("documents").alias("documents"), F.max("largest").alias("largest"))
-            .where(F.col("documents") >= MIN_DOCUMENTS))
+    return map_text(docs.select(_owner().alias("owner"), "text"), keys, "owner long, line long")
+
+
+def _owner():
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))
 
 
 class LineIndex:
@@ -146,10 +143,11 @@ class LineIndex:
         self.folder, self.shards = folder, shards
 
     @classmethod
-    def build(cls, docs: DataFrame) -> LineIndex:
-        shared = staged(_shared_lines(docs), "shared-lines")
+    def build(cls, lines: DataFrame) -> LineIndex:
+        shared = staged(lines.groupBy("line").agg(F.count("*").alias("documents"), F.max("owner").alias("largest"))
+                        .where(F.col("documents") >= MIN_DOCUMENTS), "shared-lines")
         shards = -(-shared.count() // SHARD_KEYS)
-        folder = work_folder(docs.sparkSession, "line-index")
+        folder = work_folder(lines.sparkSession, "line-index")
         if shards:
             (shared.withColumn("shard", F.pmod("line", F.lit(shards)).cast("int")).groupBy("shard")
              .applyInPandas(_build_shard, "shard int, sizes binary, slots binary, fingerprints binary, "
@@ -157,50 +155,72 @@ class LineIndex:
              .write.partitionBy("shard").parquet(folder))
         return cls(folder, shards)
 
-    def drops(self, keys: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
-        """Whether each line, given by its key and document, is to be dropped."""
-        dropped = np.zeros(len(keys), bool)
-        if not self.shards:
-            return dropped
-        shard_of = np.where(keys == 0, -1, np.mod(keys.view(np.int64), self.shards))
-        order = np.argsort(shard_of, kind="stable")
-        starts = np.searchsorted(shard_of[order], np.arange(self.shards + 1))
-        for shard in range(self.shards):
-            lines = order[starts[shard]:starts[shard + 1]]
-            if len(lines) and (arrays := _load_shard(self.folder, shard)):
-                levels, fingerprints, documents, largest = arrays
-                at = positions(levels, keys[lines])
-                known = (at >= 0) & (fingerprints[at] == keys[lines]) & (documents[at] >= MIN_DOCUMENTS)
-                dropped[lines] = known & (largest[at] != doc_ids[lines])
-        return dropped
-
-    def clean(self, batch: pa.RecordBatch) -> tuple[list[int], list[int], list[bytes]]:
-        """Per document of a batch: its lines, its dropped lines and the text that stays."""
-        texts = text_bytes(batch)
-        keys = [line_keys(t) for t in texts]
-        counts = [len(k) for k in keys]
-        ids = np.array([_NO_ID if i is None else i for i in batch.column("doc_id").to_pylist()], np.int64)
-        flat = np.fromiter((k for own in keys for k in own), np.uint64, sum(counts))
-        dropped = np.split(self.drops(flat, np.repeat(ids, counts)), np.cumsum(counts)[:-1])
-        kept = [t if not d.any() else b"\n".join(line for line, gone in zip(t.split(b"\n"), d) if not gone)
-                for t, d in zip(texts, dropped)]
-        return counts, [int(d.sum()) for d in dropped], kept
+    def drops(self, shard: int, keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """Whether each line of a shard, given by its key and document, is to be dropped."""
+        arrays = _load_shard(self.folder, shard)
+        if arrays is None:
+            return np.zeros(len(keys), bool)
+        levels, fingerprints, documents, largest = arrays
+        at = positions(levels, keys)
+        return (at >= 0) & (fingerprints[at] == keys) & (documents[at] >= MIN_DOCUMENTS) & (largest[at] != owners)
+
+    def look_up(self, lines: DataFrame) -> DataFrame:
+        """Those of ``lines`` that are to be dropped.
+
+        Lines are dealt in equal ranges of shard and document: a task reads the
+        few shards of its range, and a shard with a very common line is read by
+        several tasks.
+        """
+
+        def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                shard_of, owners, lines = (np.array(batch.column(c)) for c in ("shard", "owner", "line"))
+                gone = np.zeros(len(lines), bool)
+                for shard in np.unique(shard_of):
+                    here = shard_of == shard
+                    gone[here] = self.drops(int(shard), lines[here].view(np.uint64), owners[here])
+                yield batch.select(["owner", "line"]).filter(pa.array(gone))
+
+        return (lines.withColumn("shard", F.pmod("line", F.lit(max(self.shards, 1))).cast("int"))
+                .repartitionByRange("shard", "owner").sortWithinPartitions("shard")
+                .mapInArrow(probe, "owner long, line long"))
+
+
+def _with_dropped_keys(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with the keys that each document drops as a further column; null where it drops none."""
+    lines = staged(_document_lines(docs), "document-lines")
+    index = LineIndex.build(lines)
+    if not index.shards:
+        return docs.withColumn(name, F.lit(None).cast("array<long>"))
+    owner = free_name(docs, "owner")
+    dropped = index.look_up(lines).groupBy(F.col("owner").alias(owner)).agg(F.collect_set("line").alias(name))
+    return docs.withColumn(owner, _owner()).join(dropped.hint("shuffle_hash"), owner, "left").drop(owner)
+
+
+def _clean(text: bytes, dropped: list[int] | None) -> tuple[int, bytes]:
+    """The number of dropped lines and the text that stays."""
+    if not dropped:
+        return 0, text
+    gone = set(np.array(dropped, np.int64).view(np.uint64).tolist())
+    lines = text.split(b"\n")
+    kept = [line for line, key in zip(lines, line_keys(text)) if key not in gone]
+    return len(lines) - len(kept), b"\n".join(kept)
 
 
 def line_report(docs: DataFrame) -> DataFrame:
     """Per document: number of lines, number dropped and the SHA-256 of the text that stays."""
     from hashlib import sha256
 
-    index = LineIndex.build(docs)
-
     def report(batch: pa.RecordBatch) -> pa.RecordBatch:
-        lines, dropped, kept = index.clean(batch)
+        texts = text_bytes(batch)
+        cleaned = [_clean(*row) for row in zip(texts, batch.column("dropped").to_pylist())]
         return pa.RecordBatch.from_pydict({
-            "doc_id": batch.column("doc_id"), "n_lines": pa.array(lines, pa.int64()),
-            "n_dropped": pa.array(dropped, pa.int64()), "kept_sha256": [sha256(t).hexdigest() for t in kept]})
+            "doc_id": batch.column("doc_id"), "n_lines": pa.array([t.count(b"\n") + 1 for t in texts], pa.int64()),
+            "n_dropped": pa.array([n for n, _ in cleaned], pa.int64()),
+            "kept_sha256": pa.array([sha256(kept).hexdigest() for _, kept in cleaned], pa.string())})
 
-    return map_text(docs.select(F.col("doc_id").cast("long"), "text"), report,
-                    "doc_id long, n_lines long, n_dropped long, kept_sha256 string", slice_bytes=LOOKUP_BYTES)
+    return map_text(_with_dropped_keys(docs.select(F.col("doc_id").cast("long"), "text"), "dropped"), report,
+                    "doc_id long, n_lines long, n_dropped long, kept_sha256 string")
 
 
 def drop_shared_lines(docs: DataFrame) -> DataFrame:
@@ -208,17 +228,16 @@ def drop_shared_lines(docs: DataFrame) -> DataFrame:
 
     Documents without dropped lines stay exactly as they are.
     """
-    index = LineIndex.build(docs)
+    dropped = free_name(docs, "dropped")
 
     def clean(batch: pa.RecordBatch) -> pa.RecordBatch:
-        _, dropped, kept = index.clean(batch)
+        cleaned = [_clean(*row) for row in zip(text_bytes(batch), batch.column(dropped).to_pylist())]
+        batch = batch.drop_columns([dropped])
         for name in {"text", "n_chars"} & set(batch.schema.names):
             at = batch.schema.get_field_index(name)
-            new = [t.decode("utf-8", "replace") if name == "text" else len(t.decode("utf-8", "replace")) if n else None
-                   for t, n in zip(kept, dropped)]
-            column = pa.array([x if n else old for x, n, old in zip(new, dropped, batch.column(at).to_pylist())],
-                              batch.schema.field(at).type)
-            batch = batch.set_column(at, batch.schema.field(at), column)
+            new = [(text.decode("utf-8", "replace") if name == "text" else len(text.decode("utf-8", "replace"))) if n else old
+                   for (n, text), old in zip(cleaned, batch.column(at).to_pylist())]
+            batch = batch.set_column(at, batch.schema.field(at), pa.array(new, batch.schema.field(at).type))
         return batch
 
-    return map_text(docs, clean, docs.schema, slice_bytes=LOOKUP_BYTES)
+    return map_text(_with_dropped_keys(docs, dropped), clean, docs.schema)

@@ -89,6 +89,20 @@ def test_shared_lines_go(docs, texts, monkeypatch):
         assert r["text"] is None or r["n_chars"] == len(r["text"])
 
 
+def test_repeated_rows_and_null_ids_count_as_documents(spark):
+    line = "a made-up line that several rows share"
+    rows = [(7, line), (7, line), (None, f"{line}\nrest"), (3, f"{line}\n{line}"), (9, "a line that only two rows have"),
+            (None, "a line that only two rows have")]
+    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], "doc_id long, text string, owner string, dropped int")
+    cleaned = line_dedup.drop_shared_lines(docs)
+    assert cleaned.schema == docs.schema
+    assert sorted((str(r["doc_id"]), r["text"], r["owner"], r["dropped"]) for r in cleaned.collect()) == [
+        ("3", "", "x", 1), ("7", line, "x", 1), ("7", line, "x", 1), ("9", "a line that only two rows have", "x", 1),
+        ("None", "a line that only two rows have", "x", 1), ("None", "rest", "x", 1)]
+    assert sorted((str(r["doc_id"]), r["n_lines"], r["n_dropped"]) for r in line_dedup.line_report(docs).collect()) == [
+        ("3", 2, 2), ("7", 1, 0), ("7", 1, 0), ("9", 1, 0), ("None", 1, 0), ("None", 2, 1)]
+
+
 def test_digests_compare_edits_and_neighbours(docs, texts):
     got = {r["doc_id"]: r for r in digests.compare_with_edits(docs).collect()}
     ids = sorted(texts)
