@@ -1,11 +1,9 @@
 """How far the sources of a language diverge in the words they use.
 
-White space cuts texts into chunks, without the punctuation around them.  Chunks are
-counted per document where the documents are read, each distinct chunk of the corpus
-is split into its terms once, and the terms are joined back to the counts.  A term stays if enough
-documents of its language hold it.  Its chunks mostly settle that: as many
-documents as the most frequent of them has, at most as many as all have
-together.  Only for terms between these bounds are documents counted one by one.
+Each text is split into its terms where the documents are read, and the terms of a
+slice of documents are counted together: in how many documents they stand, and how
+often.  Only these counts are shuffled.  A text is never cut, so their sums are exact.
+A term stays if enough documents of its language hold it.
 
 Each source gets a smoothed probability for every term of its language.  The
 distance of two sources is the sum of the differences over all terms, and the
@@ -29,19 +27,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reqflow.llm.texts import map_text, staged
-from reqflow.session import bounded_broadcast
 
-SPACE = r"[\x20\x09-\x0D]+"
 # Runs of ASCII letters and of characters beyond ASCII.
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-_NOT_IN_TERMS = "".join(c for c in map(chr, range(128)) if c not in ascii_letters)
+# Turns UTF-8 texts into lower-case terms between spaces: other ASCII characters become spaces, and bytes beyond ASCII stay.
+_TERMS_ONLY = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b) in ascii_letters else 32 for b in range(256))
 MIN_DOCS = 30
 TOP_TERMS = 50
 # Added to every count, and what probabilities are multiplied by before rounding down.
 SMOOTHING, PARTS = 5, 1_000_000_000
 SLICE_BYTES = 16 << 20
-# Chunks with an unsettled term up to which they are sent to every task.
-BROADCAST_CHUNKS = 2_000_000
 
 SOURCE_AUDIT_SQL = f"""
 WITH d AS (SELECT doc_id, coalesce(lang, '') AS lang, coalesce(source, '') AS source, coalesce(text, '') AS text FROM documents),
@@ -69,56 +64,39 @@ QUALIFY part = 'pair' OR rank <= {TOP_TERMS}
 """
 
 
-def _count_chunks(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Per language, source and chunk of a batch: how many documents hold it, and how often."""
-    lists = pc.ascii_split_whitespace(batch.column("text"))
-    words = lists.flatten().dictionary_encode()
-    chunks = pc.ascii_trim(words.dictionary, characters=_NOT_IN_TERMS).dictionary_encode()
-    size = max(1, len(chunks.dictionary))
+def _split_terms(texts: pa.StringArray) -> pa.ListArray:
+    """The terms of each text, in lower case, with empty strings where a text begins or ends with something else."""
+    _, offsets, data = texts.buffers()
+    terms = pa.py_buffer((data.to_pybytes() if data else b"").translate(_TERMS_ONLY))
+    return pc.ascii_split_whitespace(pa.StringArray.from_buffers(len(texts), offsets, terms, offset=texts.offset))
+
+
+def _count_terms(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Per language, source and term of a batch: how many documents hold it, and how often."""
+    # A copy of the slice alone, since the buffers of a slice are those of the whole batch.
+    lists = _split_terms(pa.concat_arrays([batch.column("text").cast(pa.string()), pa.array([""])])[:-1])
+    terms = lists.flatten().dictionary_encode()
+    size = max(1, len(terms.dictionary))
     rows = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
-    codes = chunks.indices.to_numpy(zero_copy_only=False)[words.indices.to_numpy(zero_copy_only=False)]
-    held, times = np.unique(rows * size + codes, return_counts=True)
-    kinds = pa.StructArray.from_arrays([batch.column("lang"), batch.column("source")], ["lang", "source"])
-    numbers = {kind: i for i, kind in enumerate(dict.fromkeys(zip(*(c.to_pylist() for c in kinds.flatten()))))}
-    group = np.array([numbers[k] for k in zip(*(c.to_pylist() for c in kinds.flatten()))], np.int64)
+    held, times = np.unique(rows * size + terms.indices.to_numpy(zero_copy_only=False), return_counts=True)
+    kinds = list(zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist()))
+    numbers = {kind: i for i, kind in enumerate(dict.fromkeys(kinds))}
+    group = np.array([numbers[k] for k in kinds], np.int64)
     keys, place, docs = np.unique(group[held // size] * size + held % size, return_inverse=True, return_counts=True)
     names = list(numbers)
     of_group = pa.array(keys // size)
     return pa.RecordBatch.from_pydict({
         "lang": pa.array([n[0] for n in names], pa.string()).take(of_group),
         "source": pa.array([n[1] for n in names], pa.string()).take(of_group),
-        "chunk": chunks.dictionary.take(pa.array(keys % size)), "docs": docs.astype(np.int64),
+        "term": terms.dictionary.take(pa.array(keys % size)), "docs": docs.astype(np.int64),
         "times": np.bincount(place, weights=times, minlength=len(keys)).astype(np.int64)})
 
 
-def chunk_counts(docs: DataFrame) -> DataFrame:
-    """``lang``, ``source``, ``chunk``, the number of documents with it (``docs``) and of its occurrences (``times``)."""
-    counted = map_text(docs.select("lang", "source", "text"), _count_chunks,
-                       "lang string, source string, chunk string, docs long, times long", slice_bytes=SLICE_BYTES)
-    return counted.where("chunk <> ''").groupBy("lang", "source", "chunk").agg(F.sum("docs").alias("docs"), F.sum("times").alias("times"))
-
-
-def chunk_terms(chunks: DataFrame) -> DataFrame:
-    """The terms of each distinct ``chunk``, one row for each time a term stands in it."""
-    term = F.explode(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0)))
-    return chunks.select("chunk").distinct().select("chunk", term.alias("term")).withColumn(
-        "term", F.translate("term", ascii_uppercase, ascii_lowercase))
-
-
-def kept_terms(docs: DataFrame, words: DataFrame, min_docs: int) -> DataFrame:
-    """``lang`` and ``term`` of the terms that at least ``min_docs`` documents of the language hold.
-
-    ``words`` has the terms of each chunk of a language and how many documents hold the chunk.
-    """
-    bounds = staged(words.groupBy("lang", "term").agg(F.max("docs").alias("least"), F.sum("docs").alias("most"))
-                    .where(F.col("most") >= min_docs), "term-bounds")
-    unsettled = bounds.where(F.col("least") < min_docs).select("lang", "term")
-    chunks = staged(words.join(unsettled, ["lang", "term"]).select("lang", "chunk", "term"), "unsettled-chunks")
-    own = docs.select(F.monotonically_increasing_id().alias("row"), "lang", F.explode(F.split("text", SPACE)).alias("chunk"))
-    exact = (own.withColumn("chunk", F.btrim("chunk", F.lit(_NOT_IN_TERMS)))
-             .join(bounded_broadcast(chunks, BROADCAST_CHUNKS), ["lang", "chunk"])
-             .select("lang", "term", "row").distinct().groupBy("lang", "term").count().where(F.col("count") >= min_docs))
-    return bounds.where(F.col("least") >= min_docs).select("lang", "term").unionByName(exact.select("lang", "term"))
+def term_counts(docs: DataFrame) -> DataFrame:
+    """``lang``, ``source``, ``term``, the number of documents with it (``docs``) and of its occurrences (``times``)."""
+    counted = map_text(docs.select("lang", "source", "text"), _count_terms,
+                       "lang string, source string, term string, docs long, times long", slice_bytes=SLICE_BYTES)
+    return counted.where("term <> ''").groupBy("lang", "source", "term").agg(F.sum("docs").alias("docs"), F.sum("times").alias("times"))
 
 
 def _share(count: Column, total: Column, size: Column) -> Column:
@@ -150,11 +128,10 @@ def audit_sources(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int = TO
     and ``rank`` by falling value.  All sources are listed, and ``top_terms`` terms.
     """
     filled = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    counts = staged(chunk_counts(filled), "chunk-counts")
-    words = staged(counts.groupBy("lang", "chunk").agg(F.sum("docs").alias("docs")).join(chunk_terms(counts), "chunk"), "chunk-terms")
-    kept = staged(kept_terms(filled, words, min_docs), "kept-terms")
-    used = staged(counts.join(words.join(kept, ["lang", "term"]).select("lang", "chunk", "term"), ["lang", "chunk"])
-                  .groupBy("lang", "source", "term").agg(F.sum("times").alias("times")), "term-counts")
+    counts = staged(term_counts(filled), "term-counts")
+    kept = staged(counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs).select("lang", "term"),
+                  "kept-terms")
+    used = staged(counts.join(kept, ["lang", "term"]).select("lang", "source", "term", "times"), "kept-term-counts")
     zero = F.lit(0).cast("long")
     groups = staged(filled.select("lang", "source").distinct()
                     .join(kept.groupBy("lang").agg(F.count("*").alias("size")), "lang", "left")

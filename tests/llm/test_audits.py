@@ -134,3 +134,11 @@ def test_empty_tables(spark, no_docs):
     none = spark.createDataFrame([], "vec_id long, embedding array<float>")
     for df in (source_audit.audit_sources(no_docs), manifest.verify_documents(no_docs), nearest_vectors.nearest_vectors(none, none.vec_id == 0)):
         assert df.count() == 0
+
+
+def test_a_term_repeated_in_few_documents_is_not_kept(spark):
+    # Invented texts: "often" stands in two documents only, in several spellings; "here" stands in all three.
+    rows = [(1, "Often often, OFTEN often-here", "en", "a", 0), (2, "here (often) often", "en", "b", 0), (3, "here", "en", "b", 0)]
+    found = source_audit.audit_sources(spark.createDataFrame(rows, DOCUMENTS), min_docs=3).collect()
+    # With one kept term, every source gives it the whole probability.
+    assert sorted(map(tuple, found)) == [("en", "a", "pair", "b", 0, 1), ("en", "b", "pair", "a", 0, 1)]
