@@ -9,6 +9,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from reqflow.plans import ingest
 from reqflow import messages as M
 from reqflow.context import RunContext
 from reqflow.plans.ingest import ingest_accounts, ingest_worklist
@@ -242,3 +243,19 @@ def test_worklist_bodies_that_are_not_one_json_value_are_rejected(spark):
            shred.worklist_documents(docs).select("doc_id", "reject_reason", F.size("tasks").alias("n")).collect()}
     assert {k for k, (reason, _) in got.items() if reason is None} == {"plain", "spaced", "mixed", "null", "number"}
     assert got["plain"][1] == got["spaced"][1] == got["mixed"][1] == 1 and got["null"][1] == got["number"][1] == 0
+
+
+def test_accounts_are_parsed_once(spark, monkeypatch):
+    # Invented documents without patients or ledgers.
+    docs = spark.createDataFrame([(f"d{i:03d}", "{}") for i in range(200)], "doc_id string, body string").repartition(4)
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(body):
+        read.add(1)
+        return body
+
+    parse = ingest.parsed_documents
+    monkeypatch.setattr(ingest, "parsed_documents", lambda d: parse(d.withColumn("body", counted("body"))))
+    assert ingest.ingest_accounts(docs, CTX).requests.count() == 200
+    assert read.value == 200
