@@ -15,6 +15,7 @@ from reqflow.functions.columns import (
     short_int,
     split_codes,
     valid_iso_date,
+    where_once,
 )
 from reqflow.functions.json import (
     elements,
@@ -30,5 +31,5 @@ __all__ = [
     "account_type", "append_message", "blank_to_null", "code_key", "cut", "elements",
     "format_date", "format_stamp", "full_name", "index_file_name", "is_object", "iso_date",
     "json_fragment", "json_scalar", "json_text", "money", "parse_document", "read_json", "short_int", "split_codes",
-    "valid_iso_date",
+    "valid_iso_date", "where_once",
 ]

@@ -9,6 +9,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from reqflow.jobs import accounts
 from reqflow.plans import ingest
 from reqflow import messages as M
 from reqflow.context import RunContext
@@ -245,6 +246,13 @@ def test_worklist_bodies_that_are_not_one_json_value_are_rejected(spark):
     assert got["plain"][1] == got["spaced"][1] == got["mixed"][1] == 1 and got["null"][1] == got["number"][1] == 0
 
 
+def test_selecting_documents_does_not_read_their_bodies_again(spark, sf001):
+    for job in (accounts.gate_details,):
+        plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        filters = [line for line in plan.splitlines() if line.lstrip(" :+-").startswith("Filter")]
+        assert filters and not [f for f in filters if "from_json" in f or "try_variant_get" in f]
+
+
 def test_accounts_are_parsed_once(spark, monkeypatch):
     # Invented documents without patients or ledgers.
     docs = spark.createDataFrame([(f"d{i:03d}", "{}") for i in range(200)], "doc_id string, body string").repartition(4)
