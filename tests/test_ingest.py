@@ -247,7 +247,7 @@ def test_worklist_bodies_that_are_not_one_json_value_are_rejected(spark):
 
 
 def test_selecting_documents_does_not_read_their_bodies_again(spark, sf001):
-    for job in (accounts.gate_details,):
+    for job in (accounts.gate_details, accounts.multi_row_documents):
         plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
         filters = [line for line in plan.splitlines() if line.lstrip(" :+-").startswith("Filter")]
         assert filters and not [f for f in filters if "from_json" in f or "try_variant_get" in f]
