@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reqflow.functions import (
     account_type, append_message, blank_to_null, code_key, elements, format_date, format_stamp, full_name,
-    index_file_name, iso_date, json_scalar, money, parse_document, short_int, split_codes, valid_iso_date,
+    index_file_name, iso_date, json_scalar, json_scalars, money, parse_document, short_int, split_codes, valid_iso_date,
 )
 
 
@@ -102,6 +102,17 @@ def test_json_scalar_and_elements(spark):
     assert (row.obj_n, row.arr_n, row.scalar_none) == (1, 2, True)
 
 
+def test_scalars_read_at_once_equal_those_read_one_by_one(spark):
+    nodes = ['{"a": {"b": 1.50, "c": [{"d": "x"}, {"d": "y"}]}, "e": "[not a list"}', '{"a": {"b": {"k": 1}, "c": {"d": "x"}}, "e": [1]}',
+             '{"a": [{"b": 1}], "e": "{"}', '{"a": {"b": null, "c": []}, "e": true}', '{"a": "text"}', '"text"', "[1]", "null"]
+    paths = {"b": "$.a.b", "d": "$.a.c[0].d", "e": "$.e"}
+    df = spark.createDataFrame([(i, n) for i, n in enumerate(nodes)], "i int, body string").select("i", parse_document(F.col("body")).alias("v"))
+    at_once = df.select("i", json_scalars(F.array("v"), paths)[0].alias("t")).orderBy("i").select(*[f"t.{name}" for name in paths]).collect()
+    one_by_one = df.orderBy("i").select(*[json_scalar(F.col("v"), path).alias(name) for name, path in paths.items()]).collect()
+    assert [tuple(r) for r in at_once] == [tuple(r) for r in one_by_one] == [
+        ("1.50", "x", "[not a list"), (None, None, None), (None, None, "{"), (None, None, "true"), *[(None, None, None)] * 4]
+
+
 def test_malformed_json_parses_to_null(spark):
     bodies = [("{'a': 1}",), ('{"a": 1',), ("",), ('{"a": 1}',)]
     df = spark.createDataFrame(bodies, "body string")
