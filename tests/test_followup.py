@@ -193,6 +193,15 @@ def test_draining_leaves_nothing_to_claim(spark, scratch, queue_tables):
         assert store.read("outcomes").count() == 11
 
 
+def test_a_drain_takes_several_files_at_once(spark, scratch, queue_tables):
+    docs = spark.createDataFrame([(f"d{i}", T0, 200, account_body(i), None) for i in range(6)], ACCOUNT_DOCS)
+    docs.repartitionByRange(6, "doc_id").write.parquet(f"{scratch}/landing")
+    store = Store(spark, f"{scratch}/store")
+    drain_requests(spark, f"{scratch}/landing", store, f"{scratch}/checkpoint", *queue_tables, CTX, max_files_per_trigger=6)
+    assert sum("account_doc_ids" in e.appends for e in store.entries()) == 1
+    assert store.read("request_store", REQUESTS).count() == 6
+
+
 def test_arriving_and_ingested_requests_share_their_ids(spark, scratch):
     store = Store(spark, f"{scratch}/store")
     spark.createDataFrame([(f"d{i}", T0, 200, account_body(i), None) for i in range(3)], ACCOUNT_DOCS).write.parquet(f"{scratch}/one")
